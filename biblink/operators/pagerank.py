@@ -17,10 +17,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from biblink.session import ensure_checkpoint_dir, new_state_dir
 
 _ROUND_DIR = "round-{:05d}"
+
 _ROUND_RE = re.compile(r"round-(\d{5})$")
 
 
@@ -58,15 +60,21 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or new_state_dir(spark, "ranks")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Edges keep their hash partitioning on src through the checkpoint, so each
+    # round shuffles only the rank vector to meet them, never the edges.
     w = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-         .withColumn("weight", F.col("weight") * F.lit(float(damping)))).checkpoint()
+         .withColumn("weight", F.col("weight") * F.lit(float(damping)))
+         .repartition(parts, "src")).checkpoint()
     tele = teleport.groupBy("id").agg(F.sum("t").alias("rank")).checkpoint()
     limit = rounds if rounds is not None else max_rounds
+    rank_schema = T.StructType([T.StructField("id", start.schema["id"].dataType),
+                                T.StructField("rank", T.DoubleType())])
 
     done = completed_rounds(spark, state_dir)
     if done:
         k = done[-1]
-        ranks = spark.read.parquet(os.path.join(state_dir, _ROUND_DIR.format(k)))
+        ranks = spark.read.schema(rank_schema).parquet(os.path.join(state_dir, _ROUND_DIR.format(k)))
         if k >= limit or (rounds is None and _converged(spark, state_dir, k, tolerance)):
             return ranks.select("id", "rank"), k
     else:
@@ -79,7 +87,7 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
         k += 1
         path = os.path.join(state_dir, _ROUND_DIR.format(k))
         nxt.write.mode("errorifexists").parquet(path)
-        prev, ranks = ranks, spark.read.parquet(path)
+        prev, ranks = ranks, spark.read.schema(rank_schema).parquet(path)
         if rounds is None:
             delta = l1_change(prev, ranks)
             _write_delta(spark, state_dir, k, delta)

@@ -42,14 +42,16 @@ def _to_date(text: Column) -> Column:
     return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
 
 
-def parse_records(bib_xml: DataFrame, kinds: tuple[str, ...] | None = None) -> DataFrame:
+def parse_records(bib_xml: DataFrame, kinds: tuple[str, ...] | None = None,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
     """Parse dump rows into typed records (one output row per input row).
 
     Output columns: record_id, dump, received_at, kind, pub_key, mdate (date),
     title, venue (journal or booktitle), year, authors (non-empty author
     elements in document order; editors excluded) and well_formed.  Missing
     children give '' and a repeated child gives its last non-empty text.
-    ``kinds`` keeps only those root elements (filtered before parsing).
+    ``kinds`` keeps only those root elements (filtered before parsing);
+    ``extra`` names input columns to carry through unchanged.
     """
     df = bib_xml.withColumn("kind", root_element("xml"))
     if kinds is not None:
@@ -71,6 +73,7 @@ def parse_records(bib_xml: DataFrame, kinds: tuple[str, ...] | None = None) -> D
         last_nonempty("_r.year").alias("year"),
         authors.alias("authors"),
         (F.col("_r._corrupt").isNull() & F.col("kind").isNotNull()).alias("well_formed"),
+        *extra,
     )
 
 
@@ -104,10 +107,8 @@ def winning_versions(records: DataFrame, by_kind: bool = True) -> DataFrame:
     keys = ["kind", "pub_key"] if by_kind else ["pub_key"]
     payload_cols = [c for c in records.columns if c not in keys]
     payload = F.struct(*payload_cols)
-    if not by_kind:
-        payload = F.struct("kind", *payload_cols)
     won = records.groupBy(*keys).agg(F.max_by(payload, winner_order()).alias("_w"))
-    return won.select(*keys, "_w.*") if by_kind else won.select("pub_key", "_w.*")
+    return won.select(*keys, "_w.*")
 
 
 def dump_papers(bib_xml: DataFrame, by_kind: bool = True, validate: bool = True) -> DataFrame:
