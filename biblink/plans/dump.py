@@ -269,7 +269,13 @@ def upsert_dump_into_collections(articles: DataFrame, inproceedings: DataFrame,
     One anti join removes replaced stored rows; a union adds the dump rows.
     ``origin`` tells whether a row came from the dump or was kept as stored.
     """
-    dump = dump_papers(bib_xml).select(*PAPER_COLUMNS)
+    return upsert_dump_into_collections_from(articles, inproceedings, dump_papers(bib_xml))
+
+
+def upsert_dump_into_collections_from(articles: DataFrame, inproceedings: DataFrame,
+                                      winners: DataFrame) -> DataFrame:
+    """Upsert already-resolved winning versions (one row per kind and key) into the stored tables."""
+    dump = winners.select(*PAPER_COLUMNS)
     stored = _stored(articles, inproceedings).select(*PAPER_COLUMNS)
     kept = stored.join(dump.select("kind", "pub_key"), ["kind", "pub_key"], "left_anti")
     return (kept.withColumn("origin", F.lit("stored"))
