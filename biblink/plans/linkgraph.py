@@ -397,30 +397,40 @@ def personalized_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def hits_scores(link_lines: DataFrame, rounds: int = 20) -> DataFrame:
     """Hub and authority scores after ``rounds`` rounds, each vector scaled to sum to 1.
 
-    Links are the distinct (source, target) pairs.  Each round is two joins and
-    two grouped sums; the scale factor is one scalar per vector.
+    Links are the distinct (source, target) pairs.  A round is
+    ``auth = A^T hub`` then ``hub = A auth``; scaling a vector only rescales
+    everything after it, so each round runs as one job (two joins and two
+    grouped sums) whose result is checkpointed and then scaled by one scalar.
     """
     spark = link_lines.sparkSession
     ensure_checkpoint_dir(spark)
     pairs = link_occurrences(link_lines).distinct().checkpoint()
     nodes = (pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id")))
              .distinct().checkpoint())
-    hub = nodes.select("id", F.lit(1.0).alias("hub"))
-    auth = nodes.select("id", F.lit(0.0).alias("authority"))
-
-    def spread(vec: DataFrame, value: str, frm: str, to: str, out: str) -> DataFrame:
-        got = (pairs.join(vec, pairs[frm] == vec["id"]).groupBy(pairs[to].alias("id"))
-               .agg(F.sum(value).alias(out)))
-        full = nodes.join(got, "id", "left").select("id", F.coalesce(out, F.lit(0.0)).alias(out))
-        total = full.agg(F.sum(out)).first()[0] or 0.0
-        if total != 0.0:
-            full = full.select("id", (F.col(out) / F.lit(float(total))).alias(out))
-        return full.checkpoint()
 
+    def forward(hub: DataFrame) -> DataFrame:
+        return (pairs.join(hub, pairs["src"] == hub["id"]).groupBy(pairs["dst"].alias("id"))
+                .agg(F.sum("v").alias("v")))
+
+    def backward(auth: DataFrame) -> DataFrame:
+        return (pairs.join(auth, pairs["dst"] == auth["id"]).groupBy(pairs["src"].alias("id"))
+                .agg(F.sum("v").alias("v")))
+
+    def scaled(vec: DataFrame) -> DataFrame:
+        total = vec.agg(F.sum("v")).first()[0] or 0.0
+        return vec if total == 0.0 else vec.select("id", (F.col("v") / F.lit(float(total))).alias("v"))
+
+    hub = nodes.select("id", F.lit(1.0).alias("v"))
+    auth = None
     for _ in range(rounds):
-        auth = spread(hub, "hub", "src", "dst", "authority")
-        hub = spread(auth, "authority", "dst", "src", "hub")
-    return hub.join(auth, "id").select("id", "hub", "authority")
+        auth = scaled(forward(hub).checkpoint())
+        hub = scaled(backward(auth).checkpoint())
+    if auth is None:
+        auth = nodes.select("id", F.lit(0.0).alias("v"))
+    return (nodes.join(hub.withColumnRenamed("v", "hub"), "id", "left")
+            .join(auth.withColumnRenamed("v", "authority"), "id", "left")
+            .select("id", F.coalesce("hub", F.lit(0.0)).alias("hub"),
+                    F.coalesce("authority", F.lit(0.0)).alias("authority")))
 
 
 def hits_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
