@@ -1,0 +1,72 @@
+"""Bounded-memory frequency summaries.
+
+``heavy_hitters`` runs the Misra-Gries summary (mergeable form, Agarwal et
+al. 2012) over each input partition, one Arrow batch at a time: counts of
+the batch are added to the summary, and whenever it holds more than
+``capacity`` items the (capacity+1)-th largest count is subtracted from all
+and non-positive items are dropped.  Each partition emits at most
+``capacity`` rows per group; summing the partition summaries by item gives
+counts that undercount the truth by at most ``T / (capacity + 1)``, where T
+is the group's number of occurrences.  Only the summaries are shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(summary: pd.Series, capacity: int) -> pd.Series:
+    if len(summary) <= capacity:
+        return summary
+    cut = summary.nlargest(capacity + 1).iloc[-1]
+    summary = summary - cut
+    return summary[summary > 0]
+
+
+def _summarise(batches: Iterator[pd.DataFrame], keys: list[str], item: str,
+               capacity: int) -> Iterator[pd.DataFrame]:
+    summaries: dict[tuple, pd.Series] = {}
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        if keys:
+            groups = pdf.groupby(keys, sort=False, dropna=False)
+        else:
+            groups = [((), pdf)]
+        for g, part in groups:
+            g = g if isinstance(g, tuple) else (g,)
+            counts = part[item].value_counts(dropna=True)
+            current = summaries.get(g)
+            merged = counts if current is None else current.add(counts, fill_value=0)
+            summaries[g] = _reduce(merged, capacity)
+    for g, s in summaries.items():
+        if s.empty:
+            continue
+        out = pd.DataFrame({item: s.index.astype(object), "_c": s.values.astype("int64")})
+        for k, v in zip(keys, g):
+            out[k] = v
+        yield out[[*keys, item, "_c"]]
+
+
+def heavy_hitters(df: DataFrame, item: str, keys: list[str] | None = None,
+                  capacity: int = 2000) -> DataFrame:
+    """Approximate occurrence counts of the frequent ``item`` values (per ``keys`` group).
+
+    Returns ``keys..., item, est_count``; every item whose true count exceeds
+    ``T / (capacity + 1)`` is present, and ``est_count`` is at most that much
+    below the true count.
+    """
+    keys = list(keys or [])
+    fields = [df.schema[k] for k in keys] + [df.schema[item]]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields) + ", _c bigint"
+    cap = int(capacity)
+
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from _summarise(batches, keys, item, cap)
+
+    partial = df.select(*keys, item).mapInPandas(per_partition, schema)
+    return partial.groupBy(*keys, item).agg(F.sum("_c").cast("bigint").alias("est_count"))
