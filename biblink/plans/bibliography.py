@@ -20,9 +20,11 @@ from biblink.functions.columns import (
     four_digit_year,
     nonempty_names,
     team_size,
+    title_words,
 )
 from biblink.functions.text import collapse_white_space, nfkc
 from biblink.operators.authorship import authorships, paper_counts
+from biblink.operators.similarity import similar_pairs
 from biblink.operators.topk import top_k, top_k_per_group
 from biblink.plans.common import (
     SQL_ALL_PAPERS,
@@ -524,3 +526,21 @@ def author_name_variants(articles: DataFrame, inproceedings: DataFrame) -> DataF
 
 def author_name_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_name_variants(*read_bibliography(spark, tables_dir))
+
+
+def near_duplicate_titles(articles: DataFrame, inproceedings: DataFrame, threshold: float = 0.8,
+                          bands: int = 12, rows: int = 6) -> DataFrame:
+    """Pairs of papers (a < b by key) whose title word sets have Jaccard similarity >= ``threshold``.
+
+    Titles with fewer than 4 distinct words are ignored.  Candidates come from
+    MinHash banding; with 12 bands of 6 hashes a pair at similarity 0.9 is
+    found with probability above 0.999, and every returned similarity is exact.
+    """
+    papers = all_papers(articles, inproceedings).select(
+        "pub_key", F.array_distinct(title_words("title")).alias("words"))
+    sets = papers.filter(F.size("words") >= 4)
+    return similar_pairs(sets, "pub_key", "words", threshold, bands, rows)
+
+
+def near_duplicate_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return near_duplicate_titles(*read_bibliography(spark, tables_dir))

@@ -115,3 +115,49 @@ def _words(title):
     if cur:
         out.append("".join(cur))
     return out
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_near_duplicate_titles_recall_and_precision(spark, folder):
+    from biblink.plans.bibliography import near_duplicate_titles
+    d = data_dir(folder)
+    sets = {}
+    for key, title in duck_for(d).execute(
+            "SELECT pub_key, title FROM articles UNION ALL SELECT pub_key, title FROM inproceedings").fetchall():
+        w = set(_words(title))
+        if len(w) >= 4:
+            sets[key] = frozenset(w)
+    truth = _pairs_at_least(sets, 0.9)
+    rows = near_duplicate_titles(tables.articles(spark, d), tables.inproceedings(spark, d)).collect()
+    got = {(r.a, r.b): r.jaccard for r in rows}
+    for (a, b), j in got.items():
+        assert a < b
+        exact = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        assert j == pytest.approx(exact) and exact >= 0.8
+    if truth:
+        assert len(truth & set(got)) >= 0.9 * len(truth)
+
+
+def _pairs_at_least(sets, t):
+    """All pairs with Jaccard >= t, exactly, by prefix filtering: such a pair shares a word
+    among the first |s| - ceil(t |s|) + 1 words of each set in a global (rare-first) order."""
+    import math
+    freq = {}
+    for w in sets.values():
+        for x in w:
+            freq[x] = freq.get(x, 0) + 1
+    order = {}
+    index = {}
+    for k, w in sets.items():
+        ws = sorted(w, key=lambda x: (freq[x], x))
+        order[k] = ws
+        for x in ws[:len(ws) - math.ceil(t * len(ws)) + 1]:
+            index.setdefault(x, []).append(k)
+    out = set()
+    for ks in index.values():
+        for i in range(len(ks)):
+            for j in range(i + 1, len(ks)):
+                a, b = sorted((ks[i], ks[j]))
+                if (a, b) not in out and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= t:
+                    out.add((a, b))
+    return out
