@@ -161,3 +161,25 @@ def _pairs_at_least(sets, t):
                 if (a, b) not in out and len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= t:
                     out.add((a, b))
     return out
+
+
+def test_near_duplicates_with_a_large_group_of_copies(spark):
+    from biblink.plans.bibliography import near_duplicate_titles
+    inproc = "pub_key string, title string, booktitle string, year string, authors array<string>"
+    arts = "pub_key string, title string, journal string, year string, authors array<string>"
+    base = "Fast joins over compressed column stores"
+    rows = [(f"c/{i:03d}", base if i % 2 else base.upper() + ".", "VLDB", "2000", ["A"]) for i in range(60)]
+    rows += [("c/edit", base + " revisited", "VLDB", "2001", ["B"]),
+             ("c/null", None, None, None, None),
+             ("c/short", "Fast joins", "ICDE", "2002", [])]
+    art_rows = [("j/copy", "fast  JOINS over compressed column-stores", "TODS", "2003", ["C"]),
+                ("j/other", "Learning to rank with sparse gradients", "JMLR", "2004", ["D"])]
+    got = {(r.a, r.b): r.jaccard for r in near_duplicate_titles(
+        spark.createDataFrame(art_rows, arts), spark.createDataFrame(rows, inproc)).collect()}
+    copies = [f"c/{i:03d}" for i in range(60)] + ["j/copy"]
+    want_copies = {(a, b) for a in copies for b in copies if a < b}
+    assert {p for p, j in got.items() if j == 1.0} == want_copies
+    edits = {p: j for p, j in got.items() if "c/edit" in p}
+    assert set(edits) == {tuple(sorted((c, "c/edit"))) for c in copies}
+    assert all(j == pytest.approx(6 / 7) for j in edits.values())
+    assert not any("c/null" in p or "c/short" in p or "j/other" in p for p in got)
