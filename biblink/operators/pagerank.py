@@ -3,9 +3,9 @@
 One round is ``r'(v) = t(v) + d * sum over edges u->v of r(u) * w(u, v)``:
 a join of the weighted edges with the current ranks, a union with the
 teleport vector and one grouped sum.  Edges are prepared once and
-checkpointed; each round's ranks are written to ``state_dir/round-NNNNN``
-before the next starts, so a stopped run resumes from its last completed
-round and the lineage never grows beyond one round.  Nothing is broadcast:
+kept partitioned by source; each round's ranks are written to
+``state_dir/round-NNNNN`` before the next starts, so a stopped run resumes from its last completed
+round and the lineage never grows beyond ``persist_every`` rounds.  Nothing is broadcast:
 the rank vector grows with the graph, so the join stays a shuffle join that
 adaptive execution may still turn into a broadcast when it is small.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,25 +49,38 @@ def completed_rounds(spark: SparkSession, state_dir: str) -> list[int]:
 
 def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping: float,
               rounds: int | None = None, tolerance: float | None = None, max_rounds: int = 500,
-              state_dir: str | None = None) -> tuple[DataFrame, int]:
+              state_dir: str | None = None, persist_every: int = 1) -> tuple[DataFrame, int]:
     """Run rank rounds; return the final (unscaled) ranks ``id, rank`` and the round count.
 
     ``edges``: ``src, dst, weight`` (the share of a source's rank that goes to
     ``dst``; rows of one pair may repeat).  ``teleport``: ``id, t``.
     ``start``: ``id, rank``.  With ``rounds`` the loop runs exactly that many
     rounds; otherwise it stops once the L1 change of a round is below
-    ``tolerance`` or after ``max_rounds``.
+    ``tolerance`` or after ``max_rounds``.  With ``rounds``, ranks are written
+    after every ``persist_every``-th round and after the last one; the rounds in
+    between stay in the plan, so a restart repeats at most ``persist_every - 1``
+    rounds.  The convergence test needs every round's ranks, so without
+    ``rounds`` each round is written.
     """
+    if persist_every < 1:
+        raise ValueError("persist_every must be >= 1")
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or new_state_dir(spark, "ranks")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Edges keep their hash partitioning on src through the checkpoint, so each
-    # round shuffles only the rank vector to meet them, never the edges.
+    # The weighted edges are hash-partitioned on src and persisted, which keeps
+    # that partitioning visible to the planner (a checkpoint would hide it):
+    # each round shuffles only the rank vector to meet them, never the edges,
+    # and a round whose ranks come straight from the previous round's grouped
+    # sum on id needs no shuffle for the join at all.  Lost blocks are rebuilt
+    # from their short lineage (scan, parse, one aggregate).
     w = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
          .withColumn("weight", F.col("weight") * F.lit(float(damping)))
-         .repartition(parts, "src")).checkpoint()
-    tele = teleport.groupBy("id").agg(F.sum("t").alias("rank")).checkpoint()
+         .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
+    tele = (teleport.groupBy("id").agg(F.sum("t").alias("rank"))
+            .repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK))
+    w.count()
+    tele.count()
     limit = rounds if rounds is not None else max_rounds
     rank_schema = T.StructType([T.StructField("id", start.schema["id"].dataType),
                                 T.StructField("rank", T.DoubleType())])
@@ -76,6 +90,8 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
         k = done[-1]
         ranks = spark.read.schema(rank_schema).parquet(os.path.join(state_dir, _ROUND_DIR.format(k)))
         if k >= limit or (rounds is None and _converged(spark, state_dir, k, tolerance)):
+            w.unpersist()
+            tele.unpersist()
             return ranks.select("id", "rank"), k
     else:
         k = 0
@@ -85,6 +101,9 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
                    .select(F.col("dst").alias("id"), (F.col("weight") * F.col("rank")).alias("rank")))
         nxt = contrib.unionByName(tele).groupBy("id").agg(F.sum("rank").alias("rank"))
         k += 1
+        if rounds is not None and k % persist_every and k < limit:
+            ranks = nxt
+            continue
         path = os.path.join(state_dir, _ROUND_DIR.format(k))
         nxt.write.mode("errorifexists").parquet(path)
         prev, ranks = ranks, spark.read.schema(rank_schema).parquet(path)
@@ -93,6 +112,9 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
             _write_delta(spark, state_dir, k, delta)
             if delta < tolerance:
                 break
+    # The returned ranks are read from written files, so the cached inputs can go.
+    w.unpersist()
+    tele.unpersist()
     return ranks.select("id", "rank"), k
 
 

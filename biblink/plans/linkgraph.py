@@ -21,6 +21,8 @@ from biblink.sources.linkgraph import link_occurrences, merged_adjacency, parse_
 
 DAMPING = 0.85
 ITERATIONS = 10
+# Fixed-round runs write their ranks every this many rounds (and after the last).
+PERSIST_EVERY = 5
 
 
 def _read(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -288,7 +290,8 @@ def rank_edges(link_lines: DataFrame) -> DataFrame:
 
 def pagerank(titles: DataFrame, link_lines: DataFrame, damping: float = DAMPING,
              iterations: int | None = ITERATIONS, tolerance: float | None = None,
-             max_rounds: int = 500, state_dir: str | None = None) -> tuple[DataFrame, int]:
+             max_rounds: int = 500, state_dir: str | None = None,
+             persist_every: int = PERSIST_EVERY) -> tuple[DataFrame, int]:
     """PageRank scaled to sum to 100, as the original job defines it.
 
     Start 100/N on every titled page (N = title lines, blank ones included);
@@ -296,7 +299,8 @@ def pagerank(titles: DataFrame, link_lines: DataFrame, damping: float = DAMPING,
     damped shares of its in-links from ranked sources.  Rank held by pages
     without out-links is not redistributed; ranks are rescaled to 100 once at
     the end.  Untitled link targets receive and pass on rank but get no
-    teleport term.  Returns the ranks and the number of rounds run.
+    teleport term.  Returns the ranks and the number of rounds run.  A
+    fixed-round run writes its ranks every ``persist_every`` rounds.
     """
     spark = titles.sparkSession
     n = titles.count()
@@ -306,14 +310,17 @@ def pagerank(titles: DataFrame, link_lines: DataFrame, damping: float = DAMPING,
     start = pages.select("id", F.lit(100.0 / n).alias("rank"))
     teleport = pages.select("id", F.lit(100.0 * (1.0 - damping) / n).alias("t"))
     ranks, k = propagate(rank_edges(link_lines), teleport, start, damping, rounds=iterations,
-                         tolerance=tolerance, max_rounds=max_rounds, state_dir=state_dir)
+                         tolerance=tolerance, max_rounds=max_rounds, state_dir=state_dir,
+                         persist_every=persist_every)
     return scale_to_total(ranks, 100.0), k
 
 
 def pagerank_fixed_iterations(titles: DataFrame, link_lines: DataFrame, damping: float = DAMPING,
-                              iterations: int = ITERATIONS, state_dir: str | None = None) -> DataFrame:
+                              iterations: int = ITERATIONS, state_dir: str | None = None,
+                              persist_every: int = PERSIST_EVERY) -> DataFrame:
     """PageRank after a fixed number of rounds (resumable through ``state_dir``)."""
-    return pagerank(titles, link_lines, damping, iterations, state_dir=state_dir)[0]
+    return pagerank(titles, link_lines, damping, iterations, state_dir=state_dir,
+                    persist_every=persist_every)[0]
 
 
 def _pagerank_sql(rounds: int = ITERATIONS, damping: float = DAMPING) -> str:

@@ -140,15 +140,29 @@ def test_malformed_links_line_fails(spark, bad):
 def test_pagerank_resumes_from_last_round(spark, scratch_dir):
     titles, links = _rank_case(spark, 3, ["1: 2", "2: 3"])
     state = scratch_dir + "/state"
-    L.pagerank_fixed_iterations(titles, links, iterations=4, state_dir=state).collect()
+    L.pagerank_fixed_iterations(titles, links, iterations=4, state_dir=state, persist_every=1).collect()
     from biblink.operators.pagerank import completed_rounds
     assert completed_rounds(spark, state) == [1, 2, 3, 4]
     resumed = {r.id: round(r.rank, 6) for r in
-               L.pagerank_fixed_iterations(titles, links, iterations=10, state_dir=state).collect()}
+               L.pagerank_fixed_iterations(titles, links, iterations=10, state_dir=state,
+                                           persist_every=1).collect()}
     assert completed_rounds(spark, state) == list(range(1, 11))
     assert resumed == pytest.approx({1: 18.441678, 2: 34.117105, 3: 47.441217}, abs=1e-6)
 
 
+def test_pagerank_writes_every_few_rounds_and_resumes(spark, scratch_dir):
+    from biblink.operators.pagerank import completed_rounds
+    titles, links = _rank_case(spark, 3, ["1: 2", "2: 3", "3: 1 1"])
+    whole = {r.id: r.rank for r in L.pagerank_fixed_iterations(titles, links, iterations=12).collect()}
+    state = scratch_dir + "/state"
+    L.pagerank_fixed_iterations(titles, links, iterations=7, state_dir=state, persist_every=3).collect()
+    assert completed_rounds(spark, state) == [3, 6, 7]
+    resumed = {r.id: r.rank for r in L.pagerank_fixed_iterations(
+        titles, links, iterations=12, state_dir=state, persist_every=3).collect()}
+    assert completed_rounds(spark, state) == [3, 6, 7, 9, 12]
+    assert resumed == pytest.approx(whole, abs=1e-9)
+
+
 def test_parse_link_lines_merges_sources(spark):
     _, links = _rank_case(spark, 0, ["3:\t5  6 ", "1:2", "3: 7 5", "4:"])
     got = {r.src: (list(r.dsts), r.n_lines) for r in L.parse_link_lines(links).collect()}
