@@ -91,7 +91,7 @@ def _records_from_pieces(pieces: DataFrame) -> DataFrame:
     # The record's own opening tag name is at the end of the previous piece; the
     # closing tag inside this piece names it as well, which is what we use.
     kind = F.regexp_extract(body, r"</(article|inproceedings)>", 1)
-    cut = F.substring_index(body, F.concat(F.lit("</"), kind, F.lit(">")), 1)
+    cut = F.regexp_extract(body, r"(?s)\A(.*?)</(?:article|inproceedings)>", 1)
     xml = F.concat(F.lit("<"), kind, F.lit(' key="'), cut, F.lit("</"), kind, F.lit(">"))
     return (pieces.filter(kind != "")
             .select("record_id", F.lit(None).cast("string").alias("dump"),

@@ -23,14 +23,17 @@ def _within(child: str, parent: str) -> bool:
 def refuse_input_location(df: DataFrame, path: str) -> None:
     """Raise if writing to ``path`` could touch a file that ``df`` reads.
 
-    Refused: the path is an input file or a folder holding one, or the path
-    lies inside the folder of an input file.  The check runs before any
-    data is written.
+    Refused: the path is an input file, a folder holding one (the folder of
+    a multi-file table included), or a path inside an input.  A new path
+    beside an input file is allowed.  The check runs before any data is
+    written.
     """
     target = _norm(path)
     for f in df.inputFiles():
         src = _norm(f)
-        if _within(src, target) or _within(target, os.path.dirname(src)):
+        # A part file belongs to a table folder; nothing may be written inside that folder.
+        table_dir = os.path.dirname(src) if os.path.basename(src).startswith("part-") else src
+        if _within(src, target) or _within(target, table_dir):
             raise ValueError(f"refusing to write to {path}: the job reads {f}")
 
 

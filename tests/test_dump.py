@@ -141,3 +141,63 @@ def test_refresh_refuses_an_existing_folder(spark, bib, scratch_dir):
         refresh_bibliography_reports(art, inp, bib, out).count()
     # The first run's output is still there and whole.
     assert spark.read.parquet(os.path.join(out, "collections", "articles")).count() == 2
+
+
+# Papers rendered to a dump-style XML file and read back; names and keys are made up.
+FILE_PAPERS = [
+    ("article", "journals/tods/Ab01", "Joins &amp; <i>k</i>-way merges", "TODS", "2001", ["Zoë Ab", "Bo Ce"]),
+    ("inproceedings", "conf/vldb/Cd02", "Caf&eacute; scheduling", "VLDB", "2002", ["Cy Dee"]),
+    ("article", "journals/jacm/Ef03", "Plain title", "JACM", "1999", []),
+    ("inproceedings", "conf/stoc/Gh04", "Lower bounds<sup>2</sup>", "STOC", "", ["Gi Ha", "Gi Ha"]),
+]
+WANT_TEXT = {"journals/tods/Ab01": "Joins & k-way merges", "conf/vldb/Cd02": "Café scheduling",
+             "conf/stoc/Gh04": "Lower bounds2"}
+
+
+def _render(kind, key, title, venue, year, authors) -> str:
+    venue_tag = "journal" if kind == "article" else "booktitle"
+    kids = "".join(f"<author>{a}</author>\n" for a in authors)
+    kids += f"<title>{title}</title>\n<{venue_tag}>{venue}</{venue_tag}>\n"
+    kids += f"<year>{year}</year>\n" if year else ""
+    return f'<{kind} mdate="2020-01-01" key="{key}">\n{kids}</{kind}>\n'
+
+
+def test_ingest_whole_file_round_trip_across_splits(spark, scratch_dir):
+    body = ['<?xml version="1.0" encoding="UTF-8"?>\n<!DOCTYPE dblp SYSTEM "dblp.dtd">\n<dblp>\n']
+    for i, p in enumerate(FILE_PAPERS):
+        body.append(_render(*p))
+        if i == 1:
+            body.append('<www mdate="2020-01-01" key="homepages/x/Y">\n<author>Not A Paper</author>\n</www>\n')
+            body.append('<proceedings mdate="2020-01-01" key="conf/vldb/2002">\n<editor>Ed</editor>\n'
+                        '<title>Proceedings</title>\n</proceedings>\n')
+    body.append("</dblp>\n")
+    xml_path = os.path.join(scratch_dir, "dump.xml")
+    with open(xml_path, "w", encoding="utf-8") as f:
+        f.write("".join(body))
+    out_a, out_i = os.path.join(scratch_dir, "articles"), os.path.join(scratch_dir, "inproceedings")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    try:
+        assert spark.read.option("lineSep", ' key="').text(xml_path).rdd.getNumPartitions() > 3
+        dump.ingest_bibliography_files(spark, xml_path, out_a, out_i)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {r.pub_key: ("article", r.title, r.journal, r.year, r.authors)
+           for r in spark.read.parquet(out_a).collect()}
+    got.update({r.pub_key: ("inproceedings", r.title, r.booktitle, r.year, r.authors)
+                for r in spark.read.parquet(out_i).collect()})
+    want = {key: (kind, WANT_TEXT.get(key, title), venue, year, authors)
+            for kind, key, title, venue, year, authors in FILE_PAPERS}
+    assert got == want
+
+
+def test_writes_never_touch_their_input(spark, scratch_dir):
+    from biblink.sinks.guards import refuse_input_location
+    table = os.path.join(scratch_dir, "t")
+    spark.range(3).repartition(2).write.parquet(table)
+    df = spark.read.parquet(table)
+    part = sorted(p for p in os.listdir(table) if p.endswith(".parquet"))[0]
+    for bad in (table, os.path.join(table, "sub"), os.path.join(table, part), scratch_dir):
+        with pytest.raises(ValueError, match="refusing"):
+            refuse_input_location(df, bad)
+    refuse_input_location(df, os.path.join(scratch_dir, "t2"))

@@ -27,7 +27,7 @@ N_FILES = 4
 def _write_feed(folder: str, files: list[int]) -> str:
     """Write the chosen quarters of the shuffled odd feed into ``folder`` (one file each)."""
     t = pq.read_table(os.path.join(data_dir("odd"), "bib_xml.parquet"))
-    # A fixed scramble of the rows: sort by a multiplicative hash of the position.
+    # A fixed scramble of the rows: sort by a multiplicative hash of the record id.
     order = pc.sort_indices(pc.bit_wise_and(pc.multiply(t["record_id"], 2654435761), 0xFFFFFF))
     t = t.take(order)
     os.makedirs(folder, exist_ok=True)
