@@ -201,3 +201,73 @@ def test_writes_never_touch_their_input(spark, scratch_dir):
         with pytest.raises(ValueError, match="refusing"):
             refuse_input_location(df, bad)
     refuse_input_location(df, os.path.join(scratch_dir, "t2"))
+
+
+def test_validate_dump_records(spark, bib, scratch_dir):
+    got = {r.record_id: r for r in dump.validate_dump_records(bib).collect()}
+    want = {  # record_id: kind, key, lag_days, n_copies, superseded
+        1: ("inproceedings", "conf/vldb/A1", 1, 1, False),
+        2: ("inproceedings", "conf/vldb/A1", 32, 2, True),
+        3: ("article", "journals/x/B1", 2, 1, True),
+        4: ("article", "journals/x/B1", 3, 1, False),
+        5: ("inproceedings", "conf/x/C1", 4, 1, False),
+        6: ("www", "homepages/x/D1", 5, 1, False),
+        7: ("proceedings", "conf/x/2001", 6, 1, False),
+    }
+    assert {k: (r.kind, r.pub_key, r.lag_days, r.n_copies, r.superseded) for k, r in got.items()} == want
+    assert all(r.well_formed for r in got.values())
+    assert got[2].mdate == dt.date(2026, 2, 1)
+
+
+def test_quarantine_keeps_bad_records_with_a_reason(spark, scratch_dir):
+    rows = RECORDS[:1] + [
+        (97, "bib-2026-05", _t(9), '<article mdate="2026-03-01" key="journals/x/Z"><title>unclosed</article>'),
+        (98, "bib-2026-05", _t(9), '<inproceedings mdate="2026-03-01"><title>no key</title></inproceedings>')]
+    out = os.path.join(scratch_dir, "quarantine")
+    dump.write_quarantine(spark.createDataFrame(rows, BIB), out)
+    got = {r.record_id: r for r in spark.read.parquet(out).collect()}
+    assert set(got) == {97, 98}
+    assert all(r.reason for r in got.values())
+
+
+def test_dump_key_history(spark, bib):
+    got = {(r.kind, r.pub_key): (r.n_rows, r.n_deliveries, r.n_versions, r.first_mdate, r.last_mdate,
+                                 r.last_received, r.winner_record_id)
+           for r in dump.dump_key_history(bib).collect()}
+    d = dt.date
+    assert got == {
+        ("inproceedings", "conf/vldb/A1"): (3, 2, 2, d(2026, 2, 1), d(2026, 3, 1), _t(5), 1),
+        ("article", "journals/x/B1"): (2, 2, 2, d(2026, 3, 1), d(2026, 3, 1), _t(4), 4),
+        ("inproceedings", "conf/x/C1"): (1, 1, 1, d(2026, 3, 2), d(2026, 3, 2), _t(6), 5),
+        ("www", "homepages/x/D1"): (1, 1, 1, d(2026, 3, 2), d(2026, 3, 2), _t(7), 6),
+        ("proceedings", "conf/x/2001"): (1, 1, 1, d(2026, 3, 2), d(2026, 3, 2), _t(8), 7),
+    }
+
+
+def test_dump_changes_vs_stored(spark, bib):
+    inp = spark.createDataFrame([
+        ("conf/vldb/A1", "Stale", "VLDB", "2000", ["Old"]),
+        ("conf/x/C1", None, None, None, None),          # nulls compare as '' and []
+    ], INPROC)
+    art = spark.createDataFrame([("journals/x/B1", "First", "TODS", "1999", ["Cy", ""])], ARTS)
+    got = {(r.kind, r.pub_key): (r.change, r.changed_fields)
+           for r in dump.dump_changes_vs_stored(art, inp, bib).collect()}
+    assert got == {
+        ("inproceedings", "conf/vldb/A1"): ("changed", ["authors", "title", "year"]),
+        ("article", "journals/x/B1"): ("changed", ["title"]),
+        ("inproceedings", "conf/x/C1"): ("unchanged", []),
+    }
+    only_new = dump.dump_changes_vs_stored(art.limit(0), inp.limit(0), bib).collect()
+    assert {r.change for r in only_new} == {"new"} and len(only_new) == 3
+
+
+def test_set_area_by_key(spark, bib):
+    art, inp = _stored(spark)
+    inp = inp.unionByName(spark.createDataFrame([("conf/x/C1", "t", "ICML", "2020", ["X"])], INPROC))
+    got = {r.pub_key: r for r in dump.set_area_by_key(inp, bib).collect()}
+    assert {k: r.area for k, r in got.items()} == {
+        "conf/vldb/A1": "Database", "conf/icml/K1": None, "conf/stoc/K2": None, "conf/x/C1": "UNKNOWN"}
+    # Other fields are left as stored.
+    assert (got["conf/vldb/A1"].title, got["conf/vldb/A1"].year) == ("Stale", "2000")
+    assert got["conf/x/C1"].booktitle == "ICML"
+    assert art.count() == 2
