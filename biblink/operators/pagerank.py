@@ -57,10 +57,10 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     ``start``: ``id, rank``.  With ``rounds`` the loop runs exactly that many
     rounds; otherwise it stops once the L1 change of a round is below
     ``tolerance`` or after ``max_rounds``.  With ``rounds``, ranks are written
-    after every ``persist_every``-th round and after the last one; the rounds in
-    between stay in the plan, so a restart repeats at most ``persist_every - 1``
-    rounds.  The convergence test needs every round's ranks, so without
-    ``rounds`` each round is written.
+    after every ``persist_every``-th round and after the last one, and the rounds
+    in between stay in the plan, so a restart repeats at most
+    ``persist_every - 1`` rounds.  The convergence test needs every round's
+    change, so without ``rounds`` each round is written with it.
     """
     if persist_every < 1:
         raise ValueError("persist_every must be >= 1")
@@ -88,7 +88,7 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     done = completed_rounds(spark, state_dir)
     if done:
         k = done[-1]
-        ranks = spark.read.schema(rank_schema).parquet(os.path.join(state_dir, _ROUND_DIR.format(k)))
+        ranks = _read_ranks(spark, os.path.join(state_dir, _ROUND_DIR.format(k)), rank_schema)
         if k >= limit or (rounds is None and _converged(spark, state_dir, k, tolerance)):
             w.unpersist()
             tele.unpersist()
@@ -96,49 +96,66 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     else:
         k = 0
         ranks = start.select("id", F.col("rank").cast("double").alias("rank"))
+    def write_round(df: DataFrame, k: int) -> DataFrame:
+        path = os.path.join(state_dir, _ROUND_DIR.format(k))
+        df.write.mode("errorifexists").parquet(path)
+        return _read_ranks(spark, path, rank_schema)
+
     while k < limit:
         contrib = (w.join(ranks, w["src"] == ranks["id"])
                    .select(F.col("dst").alias("id"), (F.col("weight") * F.col("rank")).alias("rank")))
         nxt = contrib.unionByName(tele).groupBy("id").agg(F.sum("rank").alias("rank"))
         k += 1
-        if rounds is not None and k % persist_every and k < limit:
-            ranks = nxt
+        if rounds is not None:
+            due = k % persist_every == 0 or k == limit
+            ranks = write_round(nxt, k) if due else nxt
             continue
-        path = os.path.join(state_dir, _ROUND_DIR.format(k))
-        nxt.write.mode("errorifexists").parquet(path)
-        prev, ranks = ranks, spark.read.schema(rank_schema).parquet(path)
-        if rounds is None:
-            delta = l1_change(prev, ranks)
-            _write_delta(spark, state_dir, k, delta)
-            if delta < tolerance:
-                break
+        # Convergence: each round is written together with every id's change
+        # against the previous round (one job), and the change is summed from
+        # the written files, so a round never recomputes its ranks.
+        ranks = write_round(with_change(ranks, nxt), k)
+        if _round_change(spark, state_dir, k) < tolerance:
+            break
     # The returned ranks are read from written files, so the cached inputs can go.
     w.unpersist()
     tele.unpersist()
     return ranks.select("id", "rank"), k
 
 
-def l1_change(old: DataFrame, new: DataFrame) -> float:
-    """Sum over ids of |new - old| (a missing rank counts as 0)."""
+def with_change(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``new`` ranks plus ``diff = |new - old|`` per id (a missing rank counts as 0).
+
+    An id ranked before but not now keeps a row with a null rank, so its
+    change is counted; readers of a round skip such rows.
+    """
     joined = (new.select("id", F.col("rank").alias("new"))
               .join(old.select("id", F.col("rank").alias("old")), "id", "full"))
-    value = joined.agg(F.sum(F.abs(F.coalesce("new", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))))
-    return float(value.first()[0] or 0.0)
+    diff = F.abs(F.coalesce("new", F.lit(0.0)) - F.coalesce("old", F.lit(0.0)))
+    return joined.select("id", F.col("new").alias("rank"), diff.alias("diff"))
 
 
-def _write_delta(spark: SparkSession, state_dir: str, k: int, value: float) -> None:
-    spark.createDataFrame([(k, value)], "round int, delta double").write.mode("overwrite").parquet(
-        os.path.join(state_dir, "deltas", f"round={k}"))
+def l1_change(old: DataFrame, new: DataFrame) -> float:
+    """Sum over ids of |new - old| (a missing rank counts as 0)."""
+    return float(with_change(old, new).agg(F.sum("diff")).first()[0] or 0.0)
+
+
+def _read_ranks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).filter(F.col("rank").isNotNull())
+
+
+def _round_change(spark: SparkSession, state_dir: str, k: int) -> float:
+    """The L1 change of round ``k``, summed from its written ``diff`` column."""
+    path = os.path.join(state_dir, _ROUND_DIR.format(k))
+    df = spark.read.parquet(path)
+    if "diff" not in df.columns:
+        return float("inf")
+    return float(df.agg(F.sum("diff")).first()[0] or 0.0)
 
 
 def _converged(spark: SparkSession, state_dir: str, k: int, tolerance: float | None) -> bool:
     if tolerance is None:
         return False
-    path = os.path.join(state_dir, "deltas", f"round={k}")
-    fs, p, _ = _fs(spark, path)
-    if not fs.exists(p):
-        return False
-    return float(spark.read.parquet(path).first()["delta"]) < tolerance
+    return _round_change(spark, state_dir, k) < tolerance
 
 
 def scale_to_total(ranks: DataFrame, total: float = 100.0) -> DataFrame:

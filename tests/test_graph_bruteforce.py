@@ -162,6 +162,18 @@ def test_pagerank_until_converged(link_tables):
     assert got == pytest.approx(want, rel=1e-6)
 
 
+def test_pagerank_until_converged_resumes(spark, link_tables, tmp_path):
+    from biblink.operators.pagerank import completed_rounds
+    state = str(tmp_path / "state")
+    whole = L.pagerank_until_converged(*link_tables).collect()
+    stopped = L.pagerank_until_converged(*link_tables, max_rounds=12, state_dir=state).collect()
+    assert {r.rounds for r in stopped} == {12}
+    assert completed_rounds(spark, state) == list(range(1, 13))
+    resumed = L.pagerank_until_converged(*link_tables, state_dir=state).collect()
+    assert {r.rounds for r in resumed} == {r.rounds for r in whole}
+    assert {r.id: r.rank for r in resumed} == pytest.approx({r.id: r.rank for r in whole}, rel=1e-9)
+
+
 def test_coauthor_components_and_distance(bib_tables):
     papers = _papers()
     names = {a for p in papers for a in p}
