@@ -1,10 +1,11 @@
 """Co-authorship: pairs, collaborator degrees per decade, area averages and the co-author graph.
 
 The average-collaborator report covers 7 decades x 4 areas.  All 28 cells
-come from one plan: decade totals minus the in-area part, where the in-area
-part is a single join of the degree table with the (area, author) members
-table.  No cell is computed by its own pass and no decade x area fan-out of
-the degree table is materialised.
+come from one pass over the degree table: each (decade, author) row meets the
+author's set of areas, and one grouped aggregate per decade gives the decade
+totals and the four in-area parts; an outside cell is total minus inside.  No
+cell is computed by its own pass and no decade x area fan-out of the degree
+table is materialised.
 """
 
 from __future__ import annotations
@@ -110,6 +111,27 @@ def _grid(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "decade int, area string, line_no int")
 
 
+def _decade_area_sums(deg: DataFrame, inproceedings: DataFrame) -> DataFrame:
+    """Per decade and area: authors and degree sums of the whole decade and of the area's members.
+
+    The degree table is read once: each (decade, author) row meets the
+    author's set of areas (at most four, so no author's row grows), and one
+    grouped aggregate per decade yields the decade totals and all four in-area
+    counts and sums, which are then stacked into one row per area.
+    """
+    areas = area_members(inproceedings).groupBy("author").agg(F.collect_set("area").alias("areas"))
+    rows = deg.join(areas, "author", "left")
+    aggs = [F.count(F.lit(1)).alias("n_all"), F.sum("degree").alias("s_all")]
+    for i, area in enumerate(AREA_ORDER):
+        member = F.coalesce(F.array_contains("areas", area), F.lit(False))
+        aggs += [F.count_if(member).alias(f"n_{i}"),
+                 F.coalesce(F.sum(F.when(member, F.col("degree"))), F.lit(0)).alias(f"s_{i}")]
+    per_decade = rows.groupBy("decade").agg(*aggs)
+    cells = F.array(*[F.struct(F.lit(area).alias("area"), F.col(f"n_{i}").alias("n_in"),
+                               F.col(f"s_{i}").alias("s_in")) for i, area in enumerate(AREA_ORDER)])
+    return per_decade.select("decade", "n_all", "s_all", F.inline(cells))
+
+
 def avg_collaborators(articles: DataFrame, inproceedings: DataFrame,
                       population: str = "outside", pairs: str = "positional") -> DataFrame:
     """Mean collaborator degree per report decade and area; always 28 rows.
@@ -131,21 +153,15 @@ def avg_collaborators(articles: DataFrame, inproceedings: DataFrame,
                .groupBy("decade", "author").agg(F.count(F.lit(1)).alias("degree")))
     else:
         raise ValueError("pairs must be 'positional' or 'unordered'")
-    inside = (deg.join(area_members(inproceedings), "author")
-              .groupBy("decade", "area").agg(F.count(F.lit(1)).alias("n_in"),
-                                             F.sum("degree").alias("s_in")))
-    grid = _grid(spark)
+    sums = _decade_area_sums(deg, inproceedings)
+    grid = _grid(spark).join(sums, ["decade", "area"], "left")
+    n_in, s_in = F.coalesce("n_in", F.lit(0)), F.coalesce("s_in", F.lit(0))
     if population == "inside":
-        cells = grid.join(inside, ["decade", "area"], "left").select(
-            "decade", "area", "line_no",
-            F.coalesce("n_in", F.lit(0)).alias("n"), F.coalesce("s_in", F.lit(0)).alias("s"))
+        cells = grid.select("decade", "area", "line_no", n_in.alias("n"), s_in.alias("s"))
     elif population == "outside":
-        total = deg.groupBy("decade").agg(F.count(F.lit(1)).alias("n_all"),
-                                          F.sum("degree").alias("s_all"))
-        cells = (grid.join(total, "decade", "left").join(inside, ["decade", "area"], "left")
-                 .select("decade", "area", "line_no",
-                         (F.coalesce("n_all", F.lit(0)) - F.coalesce("n_in", F.lit(0))).alias("n"),
-                         (F.coalesce("s_all", F.lit(0)) - F.coalesce("s_in", F.lit(0))).alias("s")))
+        cells = grid.select("decade", "area", "line_no",
+                            (F.coalesce("n_all", F.lit(0)) - n_in).alias("n"),
+                            (F.coalesce("s_all", F.lit(0)) - s_in).alias("s"))
     else:
         raise ValueError("population must be 'outside' or 'inside'")
     return cells.select(
