@@ -47,9 +47,42 @@ def completed_rounds(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(done)
 
 
+def hot_sources(edges: DataFrame, parts: int, min_share: int = 10000) -> DataFrame:
+    """``src, buckets`` for sources with more edges than an even share of one partition.
+
+    The share is the edge count over ``parts`` (at least ``min_share``), so
+    there are at most ``parts`` hot sources: the table is small by
+    construction and safe to broadcast.  ``buckets`` is how many partitions a
+    hot source's edges are spread over.
+    """
+    per_src = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
+    total = per_src.agg(F.sum("n")).first()[0] or 0
+    share = max(total // max(parts, 1), min_share)
+    hot = per_src.filter(F.col("n") > share).select(
+        "src", F.ceil(F.col("n") / F.lit(share)).cast("int").alias("buckets"))
+    rows = hot.collect()
+    return edges.sparkSession.createDataFrame(
+        [(r["src"], r["buckets"]) for r in rows],
+        T.StructType([T.StructField("src", edges.schema["src"].dataType),
+                      T.StructField("buckets", T.IntegerType())]))
+
+
+def _salt_of(dst, buckets):
+    """The bucket of an edge: 0 for an ordinary source, a hash of the target for a hot one."""
+    return F.when(buckets.isNull(), F.lit(0)).otherwise(
+        F.pmod(F.xxhash64(dst), buckets.cast("long")).cast("int"))
+
+
+def _salts(buckets):
+    """Every bucket a rank must reach: [0] for an ordinary source, 0..buckets-1 for a hot one."""
+    return F.when(buckets.isNull(), F.array(F.lit(0))).otherwise(
+        F.sequence(F.lit(0), buckets - 1))
+
+
 def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping: float,
               rounds: int | None = None, tolerance: float | None = None, max_rounds: int = 500,
-              state_dir: str | None = None, persist_every: int = 1) -> tuple[DataFrame, int]:
+              state_dir: str | None = None, persist_every: int = 1,
+              hot_share: int = 10000) -> tuple[DataFrame, int]:
     """Run rank rounds; return the final (unscaled) ranks ``id, rank`` and the round count.
 
     ``edges``: ``src, dst, weight`` (the share of a source's rank that goes to
@@ -60,7 +93,9 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     after every ``persist_every``-th round and after the last one, and the rounds
     in between stay in the plan, so a restart repeats at most
     ``persist_every - 1`` rounds.  The convergence test needs every round's
-    change, so without ``rounds`` each round is written with it.
+    change, so without ``rounds`` each round is written with it.  Sources
+    with more than ``max(edges / partitions, hot_share)`` edges are split
+    (see :func:`hot_sources`).
     """
     if persist_every < 1:
         raise ValueError("persist_every must be >= 1")
@@ -68,19 +103,32 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or new_state_dir(spark, "ranks")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The weighted edges are hash-partitioned on src and persisted, which keeps
-    # that partitioning visible to the planner (a checkpoint would hide it):
-    # each round shuffles only the rank vector to meet them, never the edges,
-    # and a round whose ranks come straight from the previous round's grouped
-    # sum on id needs no shuffle for the join at all.  Lost blocks are rebuilt
-    # from their short lineage (scan, parse, one aggregate).
-    w = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    # The weighted edges are hash-partitioned on (src, salt) and persisted, which
+    # keeps that partitioning visible to the planner (a checkpoint would hide
+    # it): each round shuffles only the rank vector to meet them, never the
+    # edges.  A source with more edges than an even share of one partition is
+    # split over several salt buckets by target, and its rank is copied to
+    # each bucket, so no task holds a hot source's edges alone.  Lost blocks
+    # are rebuilt from their short lineage (scan, parse, aggregates).
+    e = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
          .withColumn("weight", F.col("weight") * F.lit(float(damping)))
-         .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
+         .persist(StorageLevel.MEMORY_AND_DISK))
+    hot = hot_sources(e, parts, hot_share)
+    split = not hot.isEmpty()
+    if split:
+        w = (e.join(F.broadcast(hot), "src", "left")
+             .select("src", _salt_of(F.col("dst"), F.col("buckets")).alias("salt"), "dst", "weight")
+             .repartition(parts, "src", "salt"))
+    else:
+        # No hot source: partitioning on src alone lets a round whose ranks come
+        # straight from the previous round's grouped sum on id join without a shuffle.
+        w = e.select("src", "dst", "weight").repartition(parts, "src")
+    w = w.persist(StorageLevel.MEMORY_AND_DISK)
     tele = (teleport.groupBy("id").agg(F.sum("t").alias("rank"))
             .repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK))
     w.count()
     tele.count()
+    e.unpersist()
     limit = rounds if rounds is not None else max_rounds
     rank_schema = T.StructType([T.StructField("id", start.schema["id"].dataType),
                                 T.StructField("rank", T.DoubleType())])
@@ -102,8 +150,13 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
         return _read_ranks(spark, path, rank_schema)
 
     while k < limit:
-        contrib = (w.join(ranks, w["src"] == ranks["id"])
-                   .select(F.col("dst").alias("id"), (F.col("weight") * F.col("rank")).alias("rank")))
+        if split:
+            salted = ranks.join(F.broadcast(hot.withColumnRenamed("src", "id")), "id", "left").select(
+                "id", "rank", F.explode(_salts(F.col("buckets"))).alias("salt"))
+            joined = w.join(salted, (w["src"] == salted["id"]) & (w["salt"] == salted["salt"]))
+        else:
+            joined = w.join(ranks, w["src"] == ranks["id"])
+        contrib = joined.select(F.col("dst").alias("id"), (F.col("weight") * F.col("rank")).alias("rank"))
         nxt = contrib.unionByName(tele).groupBy("id").agg(F.sum("rank").alias("rank"))
         k += 1
         if rounds is not None:

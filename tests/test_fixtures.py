@@ -187,3 +187,22 @@ def test_team_and_pairs_on_big_team(spark):
     assert C.coauthor_pairs_by_decade(art, inp).count() == 300 * 299 // 2
     deg = C.collaborator_degrees_by_decade(art, inp)
     assert deg.agg(F.sum("degree")).first()[0] == 300 * 299
+
+
+def test_hot_source_split_gives_the_same_ranks(spark):
+    from biblink.operators.pagerank import hot_sources, propagate
+    # Page 1 links to 60 pages (twice to page 2, once to itself); the others link back sparsely.
+    lines = ["1: " + " ".join(str(i) for i in range(1, 61)) + " 2", "2: 1 3", "3: 1", "4:", "61: 1 1"]
+    titles, links = _rank_case(spark, 61, lines)
+    edges = L.rank_edges(links)
+    n = 61
+    start = titles.select(F.col("page_id").alias("id"), F.lit(100.0 / n).alias("rank"))
+    tele = titles.select(F.col("page_id").alias("id"), F.lit(100.0 * 0.15 / n).alias("t"))
+    hot = {r.src: r.buckets for r in hot_sources(edges, 8, min_share=5).collect()}
+    # 64 distinct pairs over 8 partitions: a share of 8 edges; page 1's 60 targets need 8 buckets.
+    assert hot == {1: 8}
+    split, _ = propagate(edges, tele, start, 0.85, rounds=10, hot_share=5)
+    plain, _ = propagate(edges, tele, start, 0.85, rounds=10, hot_share=10 ** 9)
+    a = {r.id: r.rank for r in split.collect()}
+    b = {r.id: r.rank for r in plain.collect()}
+    assert a == pytest.approx(b, rel=1e-12)
