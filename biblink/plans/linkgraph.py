@@ -405,9 +405,12 @@ def hits_scores(link_lines: DataFrame, rounds: int = 20) -> DataFrame:
     """Hub and authority scores after ``rounds`` rounds, each vector scaled to sum to 1.
 
     Links are the distinct (source, target) pairs.  A round is
-    ``auth = A^T hub`` then ``hub = A auth``; scaling a vector only rescales
-    everything after it, so each round runs as one job (two joins and two
-    grouped sums) whose result is checkpointed and then scaled by one scalar.
+    ``auth = A^T hub`` then ``hub = A auth``.  Scaling a vector by a positive
+    number only rescales everything computed from it, so the rounds before
+    the last compute ``hub = A A^T hub`` as one job (two joins, two grouped
+    sums), checkpoint it and divide it by its sum to keep values in range; the
+    last round also keeps its authority vector.  Both outputs are then scaled
+    to sum to 1 (a vector that sums to 0 stays 0).
     """
     spark = link_lines.sparkSession
     ensure_checkpoint_dir(spark)
@@ -429,9 +432,12 @@ def hits_scores(link_lines: DataFrame, rounds: int = 20) -> DataFrame:
 
     hub = nodes.select("id", F.lit(1.0).alias("v"))
     auth = None
-    for _ in range(rounds):
-        auth = scaled(forward(hub).checkpoint())
-        hub = scaled(backward(auth).checkpoint())
+    for r in range(1, rounds + 1):
+        if r < rounds:
+            hub = scaled(backward(forward(hub)).checkpoint())
+        else:
+            auth = scaled(forward(hub).checkpoint())
+            hub = scaled(backward(auth).checkpoint())
     if auth is None:
         auth = nodes.select("id", F.lit(0.0).alias("v"))
     return (nodes.join(hub.withColumnRenamed("v", "hub"), "id", "left")
