@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from biblink.session import ensure_checkpoint_dir, new_state_dir
 
 _ROUND_DIR = "round-{:05d}"
+# Fixed-round runs write their ranks every this many rounds (and after the last).
+PERSIST_EVERY = 5
 
 _ROUND_RE = re.compile(r"round-(\d{5})$")
 

@@ -21,7 +21,7 @@ from biblink.operators.graph import (
     triangle_counts,
     with_component_size,
 )
-from biblink.operators.pagerank import propagate
+from biblink.operators.pagerank import PERSIST_EVERY, propagate
 from biblink.operators.topk import top_k
 from biblink.plans.common import SQL_ALL_PAPERS, all_papers, read_bibliography, sql_area, sql_decade, sql_names
 from biblink.sinks.reports import write_report_lines
@@ -352,7 +352,8 @@ def coauthor_pagerank(articles: DataFrame, inproceedings: DataFrame, damping: fl
         return articles.sparkSession.createDataFrame([], "author string, rank double")
     start = nodes.select("id", F.lit(1.0 / m).alias("rank"))
     teleport = nodes.select("id", F.lit((1.0 - damping) / m).alias("t"))
-    ranks, _ = propagate(edges, teleport, start, damping, rounds=rounds, state_dir=state_dir)
+    ranks, _ = propagate(edges, teleport, start, damping, rounds=rounds, state_dir=state_dir,
+                         persist_every=PERSIST_EVERY)
     return ranks.select(F.col("id").alias("author"), "rank")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblink.operators.graph import bfs_distances, connected_components, with_component_size
-from biblink.operators.pagerank import propagate, scale_to_total
+from biblink.operators.pagerank import PERSIST_EVERY, propagate, scale_to_total
 from biblink.operators.topk import top_k
 from biblink.session import ensure_checkpoint_dir
 from biblink.sources import tables
@@ -21,8 +21,6 @@ from biblink.sources.linkgraph import link_occurrences, merged_adjacency, parse_
 
 DAMPING = 0.85
 ITERATIONS = 10
-# Fixed-round runs write their ranks every this many rounds (and after the last).
-PERSIST_EVERY = 5
 
 
 def _read(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -393,7 +391,7 @@ def personalized_pagerank(link_lines: DataFrame, seeds: list[int] | tuple[int, .
     start = seed_df.select("id", F.lit(100.0 / s).alias("rank"))
     teleport = seed_df.select("id", F.lit(100.0 * (1.0 - damping) / s).alias("t"))
     ranks, _ = propagate(rank_edges(link_lines), teleport, start, damping, rounds=iterations,
-                         state_dir=state_dir)
+                         state_dir=state_dir, persist_every=PERSIST_EVERY)
     return scale_to_total(ranks, 100.0)
 
 
