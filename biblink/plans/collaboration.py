@@ -137,7 +137,7 @@ def avg_collaborators(articles: DataFrame, inproceedings: DataFrame,
     """Mean collaborator degree per report decade and area; always 28 rows.
 
     ``population='outside'`` averages over authors who never published in the
-    area (what the original job computes); ``'inside'`` over the area's own
+    area (the legacy report's definition); ``'inside'`` over the area's own
     authors.  ``pairs='positional'`` counts ordered byline pairs (a name
     repeated on a paper pairs with itself); ``'unordered'`` counts distinct
     collaborators.  An empty cell has ``n_authors = 0`` and a null average.
@@ -171,7 +171,7 @@ def avg_collaborators(articles: DataFrame, inproceedings: DataFrame,
 
 
 def avg_collaborators_as_coded(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    """The original job's average: positional pairs, authors outside the area."""
+    """The legacy report's average: positional pairs, authors outside the area."""
     return avg_collaborators(articles, inproceedings, "outside", "positional").drop("line_no")
 
 
@@ -226,9 +226,9 @@ REPORT_TEXT = "The avg. number of collobrators at year  {decade} in the area {ar
 
 
 def collaborators_report_lines(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    """The 28 cells as the original report's text lines, numbered in report order.
+    """The 28 cells as the legacy report's text lines, numbered in report order.
 
-    The fixed text (spelling included) is the original report's.  The average
+    The fixed text (spelling included) is the legacy report's, so existing readers of it keep working.  The average
     is the shortest decimal that reads back as the same double, or ``NaN``
     for an empty cell.
     """

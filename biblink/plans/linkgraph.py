@@ -290,7 +290,7 @@ def pagerank(titles: DataFrame, link_lines: DataFrame, damping: float = DAMPING,
              iterations: int | None = ITERATIONS, tolerance: float | None = None,
              max_rounds: int = 500, state_dir: str | None = None,
              persist_every: int = PERSIST_EVERY) -> tuple[DataFrame, int]:
-    """PageRank scaled to sum to 100, as the original job defines it.
+    """PageRank scaled to sum to 100, by the legacy ranking definition.
 
     Start 100/N on every titled page (N = title lines, blank ones included);
     each round gives every titled page the teleport term 100(1-d)/N plus the
