@@ -17,4 +17,13 @@ Layout:
 * ``streaming`` - Structured Streaming jobs over the dump feed.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python functions that run inside tasks (the Unicode normaliser and
+# the per-partition frequency summary) are shipped with the task itself, so
+# executors need no copy of this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
