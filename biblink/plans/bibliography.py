@@ -114,6 +114,40 @@ def top_authors_all_areas_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return top_authors_all_areas(tables.inproceedings(spark, tables_dir))
 
 
+def top_authors_by_area_decade(inproceedings: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most prolific conference authors of each area in each decade, ranked 1..k.
+
+    Areas come from the exact venue map (unmapped venues are left out) and
+    decades from the year text (a year that is not a plain integer falls to
+    decade 0).  Counts are per author occurrence; ties break by name.  The
+    per-group limit is applied within each input partition before the
+    shuffle, so no group ships more than ``k`` rows per partition.
+    """
+    papers = label_areas(inproceedings).filter(F.col("area") != UNKNOWN_AREA).select(
+        "area", decade_of("year").alias("decade"), "authors")
+    counts = paper_counts(authorships(papers, keep=["area", "decade"]), by=["area", "decade"])
+    ranked = top_k_per_group(counts, ["area", "decade"],
+                             [F.col("n_papers").desc(), F.col("author").asc()], k)
+    return ranked.select("area", "decade", F.col("rank").cast("int").alias("rank"), "author", "n_papers")
+
+
+TOP_AUTHORS_BY_AREA_DECADE_SQL = f"""
+SELECT area, decade, CAST(rnk AS INTEGER) AS rank, author, n_papers FROM (
+  SELECT area, decade, author, n_papers,
+         row_number() OVER (PARTITION BY area, decade ORDER BY n_papers DESC, author) AS rnk
+  FROM (SELECT area, decade, author, count(*) AS n_papers
+        FROM (SELECT {sql_area('booktitle')} AS area, {sql_decade('year')} AS decade,
+                     unnest({sql_names('authors')}) AS author
+              FROM inproceedings)
+        WHERE area <> 'UNKNOWN' GROUP BY area, decade, author))
+WHERE rnk <= 10
+"""
+
+
+def top_authors_by_area_decade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_authors_by_area_decade(tables.inproceedings(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------------------
 # Journal against conference output
 
