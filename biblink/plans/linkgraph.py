@@ -221,37 +221,43 @@ _AUDIT_COLUMNS = ("n_titles", "n_blank_titles", "n_lines", "n_sources", "n_split
 def link_graph_audit(titles: DataFrame, link_lines: DataFrame) -> DataFrame:
     """One row of health counts for the titles and links files.
 
-    Each count is its own small aggregate; they are stacked as (name, value)
-    rows and pivoted into one row, so no join of single-row tables is needed.
+    Three grouped passes produce all eleven counts: per source (its lines,
+    empty lines and link occurrences, and whether it has a title), per
+    distinct (source, target) pair (its multiplicity, and whether the target
+    has a title), and over the titles.  Each pass ends in a one-row aggregate;
+    their values are stacked as (name, value) rows and pivoted into one row.
     """
+    pages = titles.select(F.col("page_id").alias("id"), F.lit(True).alias("titled"))
     lines = parse_lines(link_lines)
-    occ = lines.select("src", F.explode("dsts").alias("dst"))
-    pages = titles.select(F.col("page_id").alias("id"))
-    per_src = lines.groupBy("src").agg(F.count(F.lit(1)).alias("n"))
-
-    def metric(name: str, df: DataFrame, value) -> DataFrame:
-        return df.agg(value.cast("bigint").alias("value")).select(F.lit(name).alias("name"), "value")
-
-    parts = [
-        metric("n_titles", titles, F.count(F.lit(1))),
-        metric("n_blank_titles", titles, F.count_if(F.col("title") == "")),
-        metric("n_lines", lines, F.count(F.lit(1))),
-        metric("n_sources", per_src, F.count(F.lit(1))),
-        metric("n_split_sources", per_src, F.count_if(F.col("n") > 1)),
-        metric("n_empty_lines", lines, F.count_if(F.size("dsts") == 0)),
-        metric("n_link_occurrences", lines, F.coalesce(F.sum(F.size("dsts")), F.lit(0))),
-        metric("n_distinct_edges", occ.distinct(), F.count(F.lit(1))),
-        metric("n_self_links", occ, F.count_if(F.col("src") == F.col("dst"))),
-        metric("n_untitled_targets",
-               occ.select(F.col("dst").alias("id")).distinct().join(pages, "id", "left_anti"),
-               F.count(F.lit(1))),
-        metric("n_untitled_sources",
-               per_src.select(F.col("src").alias("id")).join(pages, "id", "left_anti"),
-               F.count(F.lit(1))),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
+    per_src = lines.groupBy("src").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.size("dsts") == 0).alias("empty"),
+        F.sum(F.size("dsts")).alias("occ"))
+    src_stats = (per_src.join(pages, per_src["src"] == pages["id"], "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_lines"),
+        F.count(F.lit(1)).alias("n_sources"),
+        F.count_if(F.col("n") > 1).alias("n_split_sources"),
+        F.coalesce(F.sum("empty"), F.lit(0)).alias("n_empty_lines"),
+        F.coalesce(F.sum("occ"), F.lit(0)).alias("n_link_occurrences"),
+        F.count_if(F.col("titled").isNull()).alias("n_untitled_sources")))
+    pairs = (lines.select("src", F.explode("dsts").alias("dst"))
+             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m")))
+    targets = pairs.groupBy("dst").agg(F.count(F.lit(1)).alias("_k"))
+    untitled = (targets.join(pages, targets["dst"] == pages["id"], "left")
+                .agg(F.count_if(F.col("titled").isNull()).alias("n_untitled_targets")))
+    edge_stats = pairs.agg(
+        F.count(F.lit(1)).alias("n_distinct_edges"),
+        F.coalesce(F.sum(F.when(F.col("src") == F.col("dst"), F.col("m"))), F.lit(0)).alias("n_self_links"))
+    title_stats = titles.agg(F.count(F.lit(1)).alias("n_titles"),
+                             F.count_if(F.col("title") == "").alias("n_blank_titles"))
+
+    def as_rows(stats: DataFrame) -> DataFrame:
+        return stats.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("name"), F.col(c).cast("bigint").alias("value")) for c in stats.columns])))
+
+    stacked = as_rows(title_stats)
+    for stats in (src_stats, edge_stats, untitled):
+        stacked = stacked.unionByName(as_rows(stats))
     row = stacked.groupBy().pivot("name", list(_AUDIT_COLUMNS)).agg(F.first("value"))
     return row.select(*[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in _AUDIT_COLUMNS])
 
