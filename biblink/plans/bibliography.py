@@ -41,14 +41,15 @@ from biblink.sources import tables
 # Area labels
 
 
-def label_areas(inproceedings: DataFrame) -> DataFrame:
+def label_areas(inproceedings: DataFrame, taxonomy: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Every conference paper with its research area from the exact venue map.
 
-    Re-labelling an already labelled table gives the same rows: an existing
-    ``area`` column is replaced, never duplicated.
+    ``taxonomy`` maps each area to its venues (the built-in four areas by
+    default).  Re-labelling an already labelled table gives the same rows: an
+    existing ``area`` column is replaced, never duplicated.
     """
     base = inproceedings.drop("area") if "area" in inproceedings.columns else inproceedings
-    return base.withColumn("area", area_of("booktitle"))
+    return base.withColumn("area", area_of("booktitle", taxonomy))
 
 
 LABEL_AREAS_SQL = f"SELECT *, {sql_area('booktitle')} AS area FROM inproceedings"

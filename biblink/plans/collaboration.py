@@ -72,16 +72,16 @@ def collaborator_degrees_by_decade_job(spark: SparkSession, tables_dir: str) ->
     return collaborator_degrees_by_decade(*read_bibliography(spark, tables_dir))
 
 
-def area_members(inproceedings: DataFrame) -> DataFrame:
-    """Distinct (area, author) for the four known areas: authors of conference papers there, any year."""
-    labeled = inproceedings.select(area_of("booktitle").alias("area"), "authors").filter(
+def area_members(inproceedings: DataFrame, taxonomy: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Distinct (area, author) for the mapped areas: authors of conference papers there, any year."""
+    labeled = inproceedings.select(area_of("booktitle", taxonomy).alias("area"), "authors").filter(
         F.col("area") != UNKNOWN_AREA)
     return authorships(labeled, keep=["area"]).distinct()
 
 
-def _report_degrees(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
-    papers = _papers_with_decade(articles, inproceedings).filter(
-        F.col("decade").isin(list(REPORT_DECADES)))
+def _report_degrees(articles: DataFrame, inproceedings: DataFrame,
+                    decades: tuple[int, ...] = REPORT_DECADES) -> DataFrame:
+    papers = _papers_with_decade(articles, inproceedings).filter(F.col("decade").isin(list(decades)))
     pairs = positional_pairs(papers, keep=["decade"]).distinct()
     ends = pairs.select("decade", F.explode(F.array("a", "b")).alias("author"))
     return ends.groupBy("decade", "author").agg(F.count(F.lit(1)).alias("degree"))
@@ -105,56 +105,63 @@ def authors_outside_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return authors_outside_area(*read_bibliography(spark, tables_dir))
 
 
-def _grid(spark: SparkSession) -> DataFrame:
-    rows = [(d, a, i * len(AREA_ORDER) + j + 1)
-            for i, d in enumerate(REPORT_DECADES) for j, a in enumerate(AREA_ORDER)]
+def _grid(spark: SparkSession, decades: tuple[int, ...] = REPORT_DECADES,
+          areas: tuple[str, ...] = AREA_ORDER) -> DataFrame:
+    rows = [(d, a, i * len(areas) + j + 1) for i, d in enumerate(decades) for j, a in enumerate(areas)]
     return spark.createDataFrame(rows, "decade int, area string, line_no int")
 
 
-def _decade_area_sums(deg: DataFrame, inproceedings: DataFrame) -> DataFrame:
+def _decade_area_sums(deg: DataFrame, inproceedings: DataFrame, areas: tuple[str, ...] = AREA_ORDER,
+                      taxonomy: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Per decade and area: authors and degree sums of the whole decade and of the area's members.
 
     The degree table is read once: each (decade, author) row meets the
-    author's set of areas (at most four, so no author's row grows), and one
-    grouped aggregate per decade yields the decade totals and all four in-area
-    counts and sums, which are then stacked into one row per area.
+    author's set of areas (one entry per mapped area at most, so no author's
+    row grows), and one grouped aggregate per decade yields the decade totals
+    and every area's in-area count and sum, which are then stacked into one
+    row per area.
     """
-    areas = area_members(inproceedings).groupBy("author").agg(F.collect_set("area").alias("areas"))
-    rows = deg.join(areas, "author", "left")
+    member_of = (area_members(inproceedings, taxonomy).groupBy("author")
+                 .agg(F.collect_set("area").alias("areas")))
+    rows = deg.join(member_of, "author", "left")
     aggs = [F.count(F.lit(1)).alias("n_all"), F.sum("degree").alias("s_all")]
-    for i, area in enumerate(AREA_ORDER):
+    for i, area in enumerate(areas):
         member = F.coalesce(F.array_contains("areas", area), F.lit(False))
         aggs += [F.count_if(member).alias(f"n_{i}"),
                  F.coalesce(F.sum(F.when(member, F.col("degree"))), F.lit(0)).alias(f"s_{i}")]
     per_decade = rows.groupBy("decade").agg(*aggs)
     cells = F.array(*[F.struct(F.lit(area).alias("area"), F.col(f"n_{i}").alias("n_in"),
-                               F.col(f"s_{i}").alias("s_in")) for i, area in enumerate(AREA_ORDER)])
+                               F.col(f"s_{i}").alias("s_in")) for i, area in enumerate(areas)])
     return per_decade.select("decade", "n_all", "s_all", F.inline(cells))
 
 
 def avg_collaborators(articles: DataFrame, inproceedings: DataFrame,
-                      population: str = "outside", pairs: str = "positional") -> DataFrame:
-    """Mean collaborator degree per report decade and area; always 28 rows.
+                      population: str = "outside", pairs: str = "positional",
+                      decades: tuple[int, ...] = REPORT_DECADES, areas: tuple[str, ...] = AREA_ORDER,
+                      taxonomy: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Mean collaborator degree per decade and area; one row per cell (28 by default).
 
     ``population='outside'`` averages over authors who never published in the
     area (the legacy report's definition); ``'inside'`` over the area's own
     authors.  ``pairs='positional'`` counts ordered byline pairs (a name
     repeated on a paper pairs with itself); ``'unordered'`` counts distinct
     collaborators.  An empty cell has ``n_authors = 0`` and a null average.
+    ``decades`` and ``areas`` choose the cells (in report order); ``taxonomy``
+    maps areas to venues (the built-in map by default).
     """
     spark = articles.sparkSession
+    decades, areas = tuple(decades), tuple(areas)
     if pairs == "positional":
-        deg = _report_degrees(articles, inproceedings)
+        deg = _report_degrees(articles, inproceedings, decades)
     elif pairs == "unordered":
-        papers = _papers_with_decade(articles, inproceedings).filter(
-            F.col("decade").isin(list(REPORT_DECADES)))
+        papers = _papers_with_decade(articles, inproceedings).filter(F.col("decade").isin(list(decades)))
         up = unordered_pairs(papers, keep=["decade"]).distinct()
         deg = (up.select("decade", F.explode(F.array("a", "b")).alias("author"))
                .groupBy("decade", "author").agg(F.count(F.lit(1)).alias("degree")))
     else:
         raise ValueError("pairs must be 'positional' or 'unordered'")
-    sums = _decade_area_sums(deg, inproceedings)
-    grid = _grid(spark).join(sums, ["decade", "area"], "left")
+    sums = _decade_area_sums(deg, inproceedings, areas, taxonomy)
+    grid = _grid(spark, decades, areas).join(sums, ["decade", "area"], "left")
     n_in, s_in = F.coalesce("n_in", F.lit(0)), F.coalesce("s_in", F.lit(0))
     if population == "inside":
         cells = grid.select("decade", "area", "line_no", n_in.alias("n"), s_in.alias("s"))

@@ -206,3 +206,23 @@ def test_hot_source_split_gives_the_same_ranks(spark):
     a = {r.id: r.rank for r in split.collect()}
     b = {r.id: r.rank for r in plain.collect()}
     assert a == pytest.approx(b, rel=1e-12)
+
+
+def test_avg_collaborators_with_chosen_cells_and_venue_map(papers):
+    art, inp = papers
+    full = {(r.decade, r.area): (r.n_authors, r.avg_collaborators)
+            for r in C.avg_collaborators_as_coded(art, inp).collect()}
+    part = C.avg_collaborators(art, inp, decades=(2000, 1990), areas=("Theory", "Database")).collect()
+    assert [(r.decade, r.area, r.line_no) for r in sorted(part, key=lambda r: r.line_no)] == [
+        (2000, "Theory", 1), (2000, "Database", 2), (1990, "Theory", 3), (1990, "Database", 4)]
+    assert {(r.decade, r.area): (r.n_authors, r.avg_collaborators) for r in part} == \
+        {k: full[k] for k in [(2000, "Theory"), (2000, "Database"), (1990, "Theory"), (1990, "Database")]}
+    data = {"Data": ("VLDB", "vldb")}
+    labels = {r.pub_key: r.area for r in B.label_areas(inp, data).collect()}
+    assert (labels["c1"], labels["c5"], labels["c2"]) == ("Data", "Data", "UNKNOWN")
+    out = C.avg_collaborators(art, inp, "outside", "positional", decades=(1990,), areas=("Data",),
+                              taxonomy=data).collect()
+    assert [(r.decade, r.area, r.n_authors, r.avg_collaborators) for r in out] == [(1990, "Data", 2, 2.0)]
+    ins = C.avg_collaborators(art, inp, "inside", "unordered", decades=(1990,), areas=("Data",),
+                              taxonomy=data).collect()
+    assert [(r.n_authors, r.avg_collaborators) for r in ins] == [(4, 2.0)]
