@@ -13,7 +13,7 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 def build_session(master: str | None = None, app_name: str = "biblink",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """A session with adaptive execution on and the web UI off.
+    """A session with adaptive execution on, RocksDB streaming state and the web UI off.
 
     On a cluster leave ``master`` unset and let ``spark-submit`` decide; size
     ``shuffle_partitions`` so one shuffle partition stays around 128-256 MB.
@@ -28,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "biblink",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        # Streaming state (one winner per record key ever seen) lives in RocksDB,
+        # on local disk with checkpointed changes, rather than on the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
