@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from biblink.operators.authorship import unordered_pairs
+from biblink.operators.authorship import authorships, unordered_pairs
 from biblink.plans.common import all_papers
 from biblink.plans.dump import upsert_dump_into_collections_from
 from biblink.session import new_state_dir
@@ -180,7 +180,14 @@ def stream_new_coauthor_pairs(spark: SparkSession, articles: DataFrame, inprocee
     stored = (all_papers(articles, inproceedings).select("kind", "pub_key", "authors")
               .join(feed.select("pub_key"), "pub_key", "left_anti"))
     feed_pairs = unordered_pairs(feed, keep=["mdate"])
-    stored_pairs = unordered_pairs(stored).select("a", "b").distinct()
+    # Only names that occur on feed papers can form a pair that matters, so each
+    # stored paper is first cut down to those names (a linear semi join); pairs
+    # are formed from the reduced lists, never from whole stored bylines.
+    feed_names = authorships(feed).select("author").distinct()
+    kept = (authorships(stored, keep=["kind", "pub_key"]).join(feed_names, "author", "left_semi")
+            .groupBy("kind", "pub_key").agg(F.collect_set("author").alias("authors"))
+            .filter(F.size("authors") >= 2))
+    stored_pairs = unordered_pairs(kept).select("a", "b").distinct()
     return (feed_pairs.join(stored_pairs, ["a", "b"], "left_anti")
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n_feed_papers"),
                                    F.min("mdate").alias("first_mdate")))
