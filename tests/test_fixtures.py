@@ -226,3 +226,19 @@ def test_avg_collaborators_with_chosen_cells_and_venue_map(papers):
     ins = C.avg_collaborators(art, inp, "inside", "unordered", decades=(1990,), areas=("Data",),
                               taxonomy=data).collect()
     assert [(r.n_authors, r.avg_collaborators) for r in ins] == [(4, 2.0)]
+
+
+@pytest.mark.parametrize("parts", [1, 3, 8, 64])
+def test_hot_sources_fit_in_one_row_per_partition(spark, parts):
+    from biblink.operators.pagerank import hot_sources
+    # Skewed out-degrees: source s has s * s edges, plus one very hot source.
+    rows = [(s, d, 1.0) for s in range(1, 12) for d in range(s * s)] + [(99, d, 1.0) for d in range(500)]
+    edges = spark.createDataFrame(rows, "src bigint, dst bigint, weight double")
+    hot = hot_sources(edges, parts, min_share=1).collect()
+    share = max(len(rows) // parts, 1)
+    assert len(hot) < max(parts, 2)
+    degree = {}
+    for s, _, _ in rows:
+        degree[s] = degree.get(s, 0) + 1
+    assert {r.src: r.buckets for r in hot} == {
+        s: -(-n // share) for s, n in degree.items() if n > share}
