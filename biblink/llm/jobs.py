@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from biblink.llm import (
     mixing,
+    near_duplicates,
     packing,
     quality,
     resharding,
@@ -89,3 +90,8 @@ def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(F.floor(256 * x).cast("double"))).alias("embedding"))
     found = vector_search.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
     return found.withColumn("score", F.col("score").cast("bigint"))
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near-duplicates: 5-word shingles, similarity of 0.8 or more."""
+    return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
