@@ -16,6 +16,7 @@ from biblink.llm import (
     near_duplicates,
     packing,
     quality,
+    repeats,
     resharding,
     token_counts,
     token_store,
@@ -95,3 +96,12 @@ def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near-duplicates: 5-word shingles, similarity of 0.8 or more."""
     return near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def repeats_removed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 200-byte strings that occur more than once."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = repeats.remove_repeats(docs, length=200, keep_first=False)
+    return cut.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
+                      F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+                      F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
