@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
@@ -11,10 +12,35 @@ MEMO_WORDS = 300_000
 #: Longer pieces (encoded data, addresses) rarely repeat and are not remembered.
 MEMO_CHARS = 40
 
+#: Latin, Greek and Cyrillic letters come before this one.
+_LAST_LETTER = "\u0530"
+
 _GAP_BEFORE_WORD = re.compile(r" (?=\S)")
 _UNEVEN_GAP = re.compile(r" (?:\s|$)")
 
 
+class _Letters(dict):
+    """What the tokenizer's steps before its model make of a letter; empty if that isn't one piece.
+
+    Letters in a row always make one piece, so a word's is that of its letters,
+    perhaps after a mark for the space.  It can go straight to the model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def steps(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        return pieces[0][0] if len(pieces) == 1 else ""
+
+    def __missing__(self, letter: str) -> str:
+        self[letter] = piece = self.steps(letter)
+        return piece
+
+
 class _Words(dict):
     """Ids by word, each standing after ``before`` (a space, or nothing)."""
 
@@ -22,14 +48,8 @@ class _Words(dict):
         super().__init__()
         self.tokenizer, self.before = tokenizer, before
         self.bare = self if bare is None else bare
-        # What the tokenizer's own first steps make of an ASCII word: one piece, perhaps
-        # with a mark for the space, perhaps in lower case.  Such words go straight to the model.
-        probe = before + "Az"
-        if tokenizer.normalizer:
-            probe = tokenizer.normalizer.normalize_str(probe)
-        pieces = [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(probe)]
-        self.direct = len(pieces) == 1 and pieces[0][-2:].lower() == "az"
-        self.mark, self.lower = pieces[0][:-2], pieces[0][-2:] == "az"
+        self.letters = _Letters(tokenizer)
+        self.mark = self.letters.steps(before + "a").removesuffix("a")
 
     def __missing__(self, word: str) -> bytes:
         ids = self._encode(word)
@@ -45,9 +65,11 @@ class _Words(dict):
             return self[head] + self.bare._plain("\n") + self.bare[tail]
         if word[-1:] in (".", ",") and word[:-1].isalpha():
             return self[word[:-1]] + self.bare[word[-1]]
-        if self.direct and word.isascii() and word.isalpha():
-            piece = self.mark + (word.lower() if self.lower else word)
-            return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(piece)])
+        if word.isalpha() and max(word) < _LAST_LETTER and is_normalized("NFC", word):
+            letters = [self.letters[c] for c in word]
+            if all(letters):
+                piece = self.mark + "".join(letters)
+                return b"".join([t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(piece)])
         return self._plain(self.before + word)
 
     def _plain(self, text: str) -> bytes:
