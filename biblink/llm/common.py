@@ -12,6 +12,9 @@ from biblink.session import new_state_dir
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD_GAP = r"[\x20\x09-\x0D]+"
 
+#: Rows of ids that every executor can hold (some 20 MB).
+BROADCAST_ROWS = 500_000
+
 
 def fresh_name(taken: Iterable[str], base: str) -> str:
     """``base`` with underscores added until it equals no taken name (in any case)."""
@@ -32,6 +35,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sized(df: DataFrame) -> DataFrame:
+    """A stored table of a few columns, marked for a broadcast if its counted rows are few enough.
+
+    Beyond ``BROADCAST_ROWS`` the planner joins it by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]

@@ -10,15 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biblink.llm.common import stored
+from biblink.llm.common import sized, stored
 from biblink.operators.graph import connected_components
 
 #: Shingles in a larger share of the documents come last in every prefix.
 COMMON_SHARE = 0.002
 #: Distinct words whose hashes a task remembers at a time.
 MEMO_WORDS = 500_000
-#: 64-bit words of a set's parity map.
-PARITY_WORDS = 8
 
 
 class _WordHashes(dict):
@@ -96,15 +94,27 @@ def _close(a: str, b: str, percent: int) -> Column:
     """Whether two sets can still be similar enough, by their sizes and parity maps.
 
     A parity map has one bit for the parity of the elements that hash to it, so
-    two maps differ in at most as many bits as the sets do in elements.
+    two maps differ in at most as many bits as the sets do in elements.  A map
+    has at least a bit per element, in a power of two of words; of two lengths,
+    the longer is folded once.  (Sets that differ more in size aren't similar.)
     """
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    differ = F.aggregate(F.zip_with(f"{a}.parity", f"{b}.parity", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+
+    def folded(parity: Column, other: Column) -> Column:
+        half = (F.size(parity) / 2).cast("int")
+        return F.when(F.size(parity) <= F.size(other), parity).otherwise(F.zip_with(
+            F.slice(parity, 1, half), F.slice(parity, half + 1, half), lambda x, y: x.bitwiseXOR(y)))
+
+    n, m, p, q = (F.col(f"{x}.{c}") for c in ("n", "parity") for x in (a, b))
+    differ = F.aggregate(F.zip_with(folded(p, q), folded(q, p), lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``src``, ``dst``) whose sets are similar enough."""
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``src``, ``dst``) whose sets of shingles are similar enough."""
+    pairs = stored(pairs, "pairs")
+    ids = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+    sets = stored(_per_document(texts.join(sized(stored(ids, "paired-ids")), "id", "left_semi").dropDuplicates(["id"]), size,
+                                "id bigint, shingles binary", lambda name, s: (name, s.tobytes())), "paired-sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,7 +125,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    a, b = sets.select(F.col("id").alias("src"), F.col("shingles").alias("a")), sets.select(F.col("id").alias("dst"), F.col("shingles").alias("b"))
+    a, b = (sets.select(F.col("id").alias(end), F.col("shingles").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
     return pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b").mapInArrow(similar, "src bigint, dst bigint")
 
 
@@ -149,41 +159,48 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_column
         at = np.minimum(np.searchsorted(common.value, shingles), max(len(common.value) - 1, 0))
         late = common.value[at] == shingles if len(common.value) else np.zeros(n, dtype=bool)
         prefix = np.concatenate([shingles[~late], shingles[late]])[:n - (percent * n + 99) // 100 + 1]
-        odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) % 2
+        bits = 64 << ((n - 1) // 64).bit_length()
+        odd = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) % 2
         return (name, n, blake2b(shingles.tobytes(), digest_size=16).digest(), blake2b(prefix.tobytes(), digest_size=16).digest(),
                 prefix.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64))
 
     signed = stored(_per_document(texts, size, "id bigint, n bigint, set_key binary, prefix_key binary, "
                                   "prefix array<bigint>, parity array<bigint>", signature), "signatures")
-    # One row for each distinct set, named after its first document.
+    # One row for each distinct set, named after its first document; then one for each group of equal size and prefix.
     members = stored(signed.where("n > 0 and id is not null").groupBy("n", "set_key").agg(
-        F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("prefix_key", "prefix", "parity")]), "shingle-sets")
-    groups = members.groupBy("n", "prefix_key").agg(F.min("id").alias("group"), F.count("*").alias("sets"), F.first("prefix").alias("prefix"))
-    groups = stored(groups, "prefix-groups")
-    placed = groups.select("group", F.explode("prefix").alias("shingle"))
+        F.min("id").alias("id"), F.first("prefix_key").alias("prefix_key")), "shingle-sets")
+    groups = stored(members.groupBy("n", "prefix_key").agg(F.min("id").alias("group"), F.count("*").alias("sets")), "prefix-groups")
+    placed = (signed.select(F.col("id").alias("group"), "prefix").join(sized(groups.select("group")), "group", "left_semi")
+              .select("group", F.explode("prefix").alias("shingle")))
     shared = placed.groupBy("shingle").agg(F.min("group").alias("center"), F.count("*").alias("groups")).where("groups > 1")
     shared = stored(placed.join(shared.drop("groups"), "shingle").unionByName(
         groups.where("sets > 1").select("group", F.xxhash64(F.lit("group"), "group").alias("shingle"), F.col("group").alias("center"))),
         "shared-shingles")
 
-    # The sets that may have a link, with all their shingles.
-    grouped = members.join(groups.select("n", "prefix_key", "group"), ["n", "prefix_key"]).select("id", "n", "parity", "group")
-    grouped = stored(grouped.join(shared.select("group").distinct(), "group"), "candidate-sets")
-    sets = stored(_per_document(texts.join(grouped.select("id"), "id", "left_semi").dropDuplicates(["id"]), size,
-                                "id bigint, shingles binary", lambda name, s: (name, s.tobytes())), "candidate-shingles")
-
-    first = grouped.where("id != group").select(F.col("id").alias("src"), F.col("group").alias("dst"))
-    between = shared.groupBy("group").agg(F.min("center").alias("dst")).where("group != dst").select(F.col("group").alias("src"), "dst")
-    links = stored(_verified(first.unionByName(between), sets, percent), "links-to-centers")
-    component = connected_components(grouped.select("id"), links)
-
-    spread = stored(shared.select("shingle", "group").join(grouped.join(component, "id"), "group"), "expanded-groups")
-    mixed = spread.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    spread = stored(spread.join(mixed.select("shingle"), "shingle").select("shingle", "id", "n", "parity", "component"), "mixed-shingles")
+    # The sets that may have a link.
+    grouped = members.join(groups.select("n", "prefix_key", "group"), ["n", "prefix_key"]).select("id", "group")
+    grouped = grouped.join(shared.select("group").distinct(), "group")
+    grouped = stored(grouped.join(signed.select("id", "n", "parity").dropDuplicates(["id"]), "id"), "candidate-sets")
+    centers = grouped.select(F.col("id").alias("dst"), F.struct("n", "parity").alias("b"))
+    first = grouped.where("id != group").select("id", "n", "parity", F.col("group").alias("dst"))
+    between = (shared.groupBy("group").agg(F.min("center").alias("dst")).where("group != dst")
+               .join(grouped.where("id = group").drop("group"), F.col("group") == F.col("id")).select("id", "n", "parity", "dst"))
+    links = (first.unionByName(between).join(centers, "dst").select(F.struct("n", "parity").alias("a"), "b", F.col("id").alias("src"), "dst")
+             .where(_close("a", "b", percent)).select("src", "dst"))
+    links = stored(_verified(links, texts, size, percent), "links-to-centers")
+    component = stored(connected_components(grouped.select("id"), links), "components-by-center")
+
+    # Expand the groups that share a shingle across components, and only those.
+    labeled = stored(grouped.join(component, "id"), "labeled-sets")
+    spread = shared.select("shingle", "group").join(
+        labeled.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")), "group")
+    mixed = spread.groupBy("shingle").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high")
+    spread = stored(shared.select("shingle", "group").join(mixed.select("shingle"), "shingle").join(labeled, "group").drop("group"),
+                    "mixed-shingles")
     pairs = (spread.alias("a").join(spread.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
                                     & (F.col("a.component") < F.col("b.component")) & _close("a", "b", percent))
              .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct())
-    links = links.unionByName(stored(_verified(pairs, sets, percent), "links-between-components"))
+    links = links.unionByName(stored(_verified(pairs, texts, size, percent), "links-between-components"))
 
     # Back from sets to documents: every document joins the first one with an equal set.
     named = signed.select("id", "n", "set_key").join(
