@@ -88,6 +88,6 @@ def title_words(title: Column | str) -> Column:
     """Maximal runs of Unicode letters and digits, lower-cased; [] for a null title."""
     title = _col(title)
     return F.filter(
-        F.split(F.lower(F.coalesce(title, F.lit(""))), r"[^\p{L}\p{Nd}]+"),
+        F.transform(F.split(F.coalesce(title, F.lit("")), r"[^\p{L}\p{Nd}]+"), lambda w: F.lower(w)),
         lambda w: w != F.lit(""),
     )

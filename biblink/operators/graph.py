@@ -7,6 +7,8 @@ single count per round to the driver to decide whether to continue.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,8 +71,7 @@ def with_component_size(labels: DataFrame) -> DataFrame:
     return labels.join(sizes, "component").select("id", "component", "component_size")
 
 
-def bfs_distances(edges: DataFrame, start: DataFrame, directed: bool = True,
-                  max_rounds: int = 100000) -> DataFrame:
+def bfs_distances(edges: DataFrame, start: DataFrame, directed: bool = True) -> DataFrame:
     """Fewest hops from the ``start`` ids (column ``id``) to every reachable node.
 
     ``edges`` has ``src`` and ``dst``; with ``directed=False`` links are
@@ -85,7 +86,7 @@ def bfs_distances(edges: DataFrame, start: DataFrame, directed: bool = True,
     e = e.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     frontier = start.select("id").distinct().checkpoint()
     reached = frontier.withColumn("dist", F.lit(0)).checkpoint()
-    for d in range(1, max_rounds + 1):
+    for d in count(1):
         nxt = (frontier.join(e, frontier["id"] == e["src"]).select(F.col("dst").alias("id"))
                .distinct().join(reached, "id", "left_anti")).checkpoint()
         if nxt.isEmpty():

@@ -135,7 +135,7 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     rank_schema = T.StructType([T.StructField("id", start.schema["id"].dataType),
                                 T.StructField("rank", T.DoubleType())])
 
-    done = completed_rounds(spark, state_dir)
+    done = [k for k in completed_rounds(spark, state_dir) if k <= limit]
     if done:
         k = done[-1]
         ranks = _read_ranks(spark, os.path.join(state_dir, _ROUND_DIR.format(k)), rank_schema)

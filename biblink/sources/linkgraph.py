@@ -17,7 +17,7 @@ _INT = r"\A[+-]?[0-9]+\z"
 
 def _checked_src(line: Column, line_no: Column) -> Column:
     head = F.substring_index(line, ":", 1)
-    src_text = F.trim(head)
+    src_text = F.regexp_replace(head, r"\A\s+|\s+\z", "")
     bad_colon = ~line.contains(":")
     bad_src = ~src_text.rlike(_INT) | src_text.try_cast("bigint").isNull()
     msg = F.concat(F.lit("malformed links line "), line_no.cast("string"), F.lit(": "),

@@ -22,7 +22,7 @@ from biblink.operators.authorship import authorships, unordered_pairs
 from biblink.plans.common import all_papers
 from biblink.plans.dump import upsert_dump_into_collections_from
 from biblink.session import new_state_dir
-from biblink.sources.dump import PAPER_KINDS, parse_records, winner_order
+from biblink.sources.dump import PAPER_KINDS, parse_records, require_valid, winner_order
 from biblink.sources import tables
 from biblink.sources.tables import BIB_XML_SCHEMA, table_path
 
@@ -63,7 +63,7 @@ def _run(query: StreamingQuery) -> None:
 
 
 def _winner_stream(feed: DataFrame) -> DataFrame:
-    recs = parse_records(feed, PAPER_KINDS).filter(F.col("pub_key").isNotNull())
+    recs = require_valid(parse_records(feed, PAPER_KINDS))
     payload = F.struct(*WINNER_FIELDS)
     return recs.groupBy("kind", "pub_key").agg(F.max_by(payload, winner_order()).alias("w"))
 
@@ -75,10 +75,12 @@ class WinnerLog:
         self.root = root
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        try:
-            df = spark.read.parquet(self.root)
-        except Exception:
+        # Only a log without batches counts as empty; a storage error fails the job.
+        batches = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.root, "batch=*"))
+        found = batches.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(batches)
+        if not found:
             return None
+        df = spark.read.parquet(self.root)
         return df if before is None else df.filter(F.col("batch") < before)
 
     def winners(self, spark: SparkSession) -> DataFrame:
