@@ -21,26 +21,35 @@ INLINE_TAGS = ("i", "sub", "sup", "tt")
 _ENTITY_HEAD = r"\A([A-Za-z][A-Za-z0-9]*);"
 _INLINE_TAG_RE = r"</?(?:" + "|".join(INLINE_TAGS) + r")(?:\s[^<>]*)?/?>"
 _ROOT_RE = r"\A\s*<([A-Za-z_][A-Za-z0-9_.:-]*)"
+_START_TAG = (r"<[A-Za-z_][A-Za-z0-9_.:-]*+(?:\s++[A-Za-z_][A-Za-z0-9_.:-]*+\s*+=\s*+"
+              r"(?:\"[^\"<]*+\"|'[^'<]*+'))*+\s*+")
+# The whole first element, closed by its own tag or by the first closing tag of its name
+# (record kinds never nest in themselves).
+_ELEMENT_RE = rf"(?s)\A\s*+(?:{_START_TAG}/>|<([A-Za-z_][A-Za-z0-9_.:-]*+).*?</\1\s*+>)"
+_NOTHING_RE = r"(?s)\A\s*+(?:<!--.*?-->\s*+)*+\z"
 
 
 @lru_cache(maxsize=1)
-def _entity_table() -> tuple[list[str], list[str]]:
-    """Named HTML entities as numeric character references, from Python's HTML 4 table."""
-    names, refs = [], []
-    for name, code in sorted(html.entities.name2codepoint.items()):
-        if name in XML_BUILTIN_ENTITIES:
+def _entity_texts() -> tuple[str, str]:
+    """``name=references`` lists of the HTML 4 entities and of those that only HTML 5 names."""
+    old, new = [], []
+    for entity, text in sorted(html.entities.html5.items()):
+        name = entity.removesuffix(";")
+        if entity == name or name in XML_BUILTIN_ENTITIES:  # the table repeats some names without semicolon
             continue
-        names.append(name)
-        refs.append(f"&#{code};")
-    return names, refs
+        group = old if name in html.entities.name2codepoint else new
+        group.append(f"{name}={''.join(f'&#{ord(c)};' for c in text)}")
+    return ",".join(old), ",".join(new)
 
 
-def entity_map() -> Column:
-    """A literal ``map<string,string>`` from entity name to numeric references."""
-    names, refs = _entity_table()
-    return F.map_from_arrays(
-        F.array(*[F.lit(n) for n in names]), F.array(*[F.lit(r) for r in refs])
-    )
+def entity_reference(name: Column) -> Column:
+    """Numeric references for an entity name, null for an unknown one.
+
+    Both maps are constants; the long one is searched only for names that the
+    short one lacks.
+    """
+    old, new = (F.str_to_map(F.lit(text), F.lit(","), F.lit("=")) for text in _entity_texts())
+    return F.coalesce(F.try_element_at(old, name), F.try_element_at(new, name))
 
 
 def decode_named_entities(xml: Column | str) -> Column:
@@ -51,12 +60,11 @@ def decode_named_entities(xml: Column | str) -> Column:
     skip the work entirely.
     """
     xml = F.col(xml) if isinstance(xml, str) else xml
-    emap = entity_map()
     parts = F.split(xml, "&", -1)
 
     def fix(piece: Column) -> Column:
         name = F.regexp_extract(piece, _ENTITY_HEAD, 1)
-        ref = F.try_element_at(emap, name)
+        ref = entity_reference(name)
         return F.when(
             (name != F.lit("")) & ref.isNotNull(),
             F.concat(ref, piece.substr(F.length(name) + 2, F.lit(1 << 30))),
@@ -79,6 +87,16 @@ def root_element(xml: Column | str) -> Column:
     return F.nullif(F.regexp_extract(xml, _ROOT_RE, 1), F.lit(""))
 
 
+def start_tag(xml: Column) -> Column:
+    """The root's start tag as an empty element (``<article key="..."/>``), whatever follows it."""
+    return F.concat(F.regexp_extract(xml, rf"\A\s*+({_START_TAG})/?>", 1), F.lit("/>"))
+
+
+def nothing_after_root(xml: Column) -> Column:
+    """Whether only white space and comments follow the root element."""
+    return F.regexp_replace(xml, _ELEMENT_RE, "").rlike(_NOTHING_RE)
+
+
 def last_nonempty(values: Column | str) -> Column:
     """Last non-empty text of a repeated child element; '' when none."""
     values = F.col(values) if isinstance(values, str) else values

@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from biblink.session import ensure_checkpoint_dir, new_state_dir
 
 _ROUND_DIR = "round-{:05d}"
-# Fixed-round runs write their ranks every this many rounds (and after the last).
-PERSIST_EVERY = 5
+# Fixed-round runs write their ranks every this many rounds (and after the last); 1 repeats none after a stop.
+PERSIST_EVERY = 1
 
 _ROUND_RE = re.compile(r"round-(\d{5})$")
 
@@ -104,6 +104,16 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     state_dir = state_dir or new_state_dir(spark, "ranks")
+    limit = rounds if rounds is not None else max_rounds
+    rank_schema = T.StructType([T.StructField("id", start.schema["id"].dataType),
+                                T.StructField("rank", T.DoubleType())])
+    k = max((done for done in completed_rounds(spark, state_dir) if done <= limit), default=0)
+    if k:
+        ranks = _read_ranks(spark, os.path.join(state_dir, _ROUND_DIR.format(k)), rank_schema)
+        if k == limit or (rounds is None and _converged(spark, state_dir, k, tolerance)):
+            return ranks.select("id", "rank"), k
+    else:
+        ranks = start.select("id", F.col("rank").cast("double").alias("rank"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The weighted edges are hash-partitioned on (src, salt) and persisted, which
     # keeps that partitioning visible to the planner (a checkpoint would hide
@@ -131,21 +141,7 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     w.count()
     tele.count()
     e.unpersist()
-    limit = rounds if rounds is not None else max_rounds
-    rank_schema = T.StructType([T.StructField("id", start.schema["id"].dataType),
-                                T.StructField("rank", T.DoubleType())])
 
-    done = [k for k in completed_rounds(spark, state_dir) if k <= limit]
-    if done:
-        k = done[-1]
-        ranks = _read_ranks(spark, os.path.join(state_dir, _ROUND_DIR.format(k)), rank_schema)
-        if k >= limit or (rounds is None and _converged(spark, state_dir, k, tolerance)):
-            w.unpersist()
-            tele.unpersist()
-            return ranks.select("id", "rank"), k
-    else:
-        k = 0
-        ranks = start.select("id", F.col("rank").cast("double").alias("rank"))
     def write_round(df: DataFrame, k: int) -> DataFrame:
         path = os.path.join(state_dir, _ROUND_DIR.format(k))
         df.write.mode("errorifexists").parquet(path)
@@ -189,11 +185,6 @@ def with_change(old: DataFrame, new: DataFrame) -> DataFrame:
     return joined.select("id", F.col("new").alias("rank"), diff.alias("diff"))
 
 
-def l1_change(old: DataFrame, new: DataFrame) -> float:
-    """Sum over ids of |new - old| (a missing rank counts as 0)."""
-    return float(with_change(old, new).agg(F.sum("diff")).first()[0] or 0.0)
-
-
 def _read_ranks(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).filter(F.col("rank").isNotNull())
 

@@ -35,6 +35,7 @@ from biblink.plans.common import (
     sql_names,
     sql_year4,
 )
+from biblink.sinks.reports import format_lines, write_report_lines
 from biblink.sources import tables
 
 # --------------------------------------------------------------------------------------
@@ -91,6 +92,11 @@ def top_authors_by_area_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_authors_by_area(tables.inproceedings(spark, tables_dir))
 
 
+def write_top_authors_report(top: DataFrame, path: str) -> None:
+    """Write the rows of :func:`top_authors_by_area` as ``author<tab>n_papers`` lines, the most prolific first."""
+    write_report_lines(format_lines(top, ["author", "n_papers"]), path, order=[F.desc("n_papers"), "author"])
+
+
 def top_authors_all_areas(inproceedings: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most prolific authors of each of the four areas, ranked 1..k."""
     rows = _area_authorships(inproceedings).filter(F.col("area") != UNKNOWN_AREA)

@@ -17,7 +17,8 @@ from biblink.plans.common import all_papers, read_bibliography
 from biblink.session import ensure_checkpoint_dir
 from biblink.sinks.guards import refuse_input_location, require_unique_key
 from biblink.sources import tables
-from biblink.sources.dump import dump_papers, parse_records, winner_order
+from biblink.sources.dump import PAPER_KINDS, dump_papers, parse_records, require_valid, winner_order
+from biblink.sources.linkgraph import number_lines
 
 PAPER_COLUMNS = ("kind", "pub_key", "title", "venue", "year", "authors")
 
@@ -46,56 +47,68 @@ def ingest_bibliography_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_bibliography(tables.bib_xml(spark, tables_dir))
 
 
-def write_bibliography(papers: DataFrame, articles_path: str, inproceedings_path: str) -> None:
+def write_bibliography(papers: DataFrame, articles_path: str, inproceedings_path: str) -> DataFrame:
     """Write ingested papers as an articles table and an inproceedings table.
 
     Both locations must be new and must not be read by the job.  The rows are
     computed once (checkpointed), so a malformed record fails the job before
-    either table is written.
+    either table is written.  Returns those rows.
     """
     for path in (articles_path, inproceedings_path):
         refuse_input_location(papers, path)
     spark = papers.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = papers.checkpoint()
-    rows = require_unique_key(rows, ["pub_key"], "ingested papers")
+    rows = require_unique_key(papers, ["pub_key"], "ingested papers").checkpoint()
     (rows.filter(F.col("kind") == "article")
      .select("pub_key", "title", F.col("venue").alias("journal"), "year", "authors")
      .write.mode("errorifexists").parquet(articles_path))
     (rows.filter(F.col("kind") == "inproceedings")
      .select("pub_key", "title", F.col("venue").alias("booktitle"), "year", "authors")
      .write.mode("errorifexists").parquet(inproceedings_path))
+    return rows
 
 
-def ingest_bibliography_files(spark: SparkSession, xml_path: str, articles_path: str,
-                              inproceedings_path: str, encoding: str = "UTF-8") -> None:
-    """Ingest a whole XML dump file (or folder of files) into the two tables.
-
-    The dump is read as text split at record starts (``lineSep`` on the key
-    attribute's opening), so large files are parsed in parallel blocks; each
-    block is re-wrapped into one element and parsed like a delivered record.
-    Attributes written before ``key`` in a start tag are not kept, so versions
-    of one key within a single file are told apart by their position only.
+def read_dump_records(spark: SparkSession, xml_path: str, encoding: str = "UTF-8") -> DataFrame:
+    """The journal and conference records of a whole XML dump file (or folder of files), one row each.
+
+    The text is cut at every `` key="``, so the file is read in parallel blocks
+    and each piece holds the rest of one record and the start of the next tag.
+    That short start joins the following piece by its number; no step orders
+    the text in one task.  ``record_id`` numbers the pieces in file order.  A
+    paper record without a key in double quotes, or one that is never closed,
+    fails the job.
     """
-    raw = spark.read.option("lineSep", ' key="').option("encoding", encoding).text(xml_path)
-    # Every piece after the first starts with the key of a record whose start tag
-    # ended the previous piece; stitch the tag name back on from that piece.
-    pieces = raw.select(F.monotonically_increasing_id().alias("record_id"),
-                        F.col("value").alias("body"))
-    records = _records_from_pieces(pieces)
-    write_bibliography(ingest_bibliography(records), articles_path, inproceedings_path)
-
-
-def _records_from_pieces(pieces: DataFrame) -> DataFrame:
-    body = F.col("body")
-    # The record's own opening tag name is at the end of the previous piece; the
-    # closing tag inside this piece names it as well, which is what we use.
-    kind = F.regexp_extract(body, r"</(article|inproceedings)>", 1)
-    cut = F.regexp_extract(body, r"(?s)\A(.*?)</(?:article|inproceedings)>", 1)
-    xml = F.concat(F.lit("<"), kind, F.lit(' key="'), cut, F.lit("</"), kind, F.lit(">"))
-    return (pieces.filter(kind != "")
+    papers = "|".join(PAPER_KINDS)
+    pieces = number_lines(spark, xml_path, separator=' key="').select(
+        F.col("id").alias("record_id"), F.decode(F.col("title").cast("binary"), encoding).alias("body"))
+    # What stands before the cut: an open start tag, with the attributes before the key.
+    opened = pieces.select((F.col("record_id") + 1).alias("record_id"),
+                           F.regexp_extract("body", r"<[A-Za-z_][^<>]*\z", 0).alias("opened"))
+    kind = F.regexp_extract("opened", rf"\A<({papers})(?=\s|\z)", 1)
+    keyless = F.regexp_extract("body", rf"<(?:{papers})(?:\s[^<>]*)?>", 0)
+    rest = F.regexp_extract("body", rf"(?s)\A.*?</(?:{papers})\s*>", 0)
+    problem = (F.when(keyless != "", F.concat(F.lit("dump record without a key: "), keyless))
+               .when((kind != "") & (rest == ""), F.concat(F.lit("dump record is never closed: "),
+                                                           F.substring_index("body", '"', 1))))
+    xml = F.concat("opened", F.lit(' key="'), rest)
+    return (pieces.join(opened, "record_id", "left").fillna("", ["opened"])
+            .withColumn("xml", F.when(problem.isNotNull(), F.raise_error(problem).cast("string"))
+                        .when(kind != "", xml))
+            .where("xml is not null")
             .select("record_id", F.lit(None).cast("string").alias("dump"),
-                    F.lit(None).cast("timestamp").alias("received_at"), xml.alias("xml")))
+                    F.lit(None).cast("timestamp").alias("received_at"), "xml"))
+
+
+def ingest_bibliography_files(spark: SparkSession, xml_path: str, articles_path: str,
+                              inproceedings_path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Load a whole XML dump file (or folder of files) into the two tables; return the loaded papers.
+
+    Fails, writing nothing, if a paper record is malformed or lacks its key, or
+    if two records share a key.
+    """
+    records = require_valid(parse_records(read_dump_records(spark, xml_path, encoding), PAPER_KINDS))
+    return write_bibliography(records.select("kind", "pub_key", "title", "venue", "year", "mdate", "authors"),
+                              articles_path, inproceedings_path)
 
 
 # --------------------------------------------------------------------------------------
@@ -158,7 +171,7 @@ def dump_key_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _KIND_RE = r"\A\s*<([A-Za-z_][A-Za-z0-9_.:-]*)"
-_KEY_RE = r"\A\s*<[^>]*?\skey=\"([^\"]*)\""
+_KEY_RE = r"^\s*<[^>]*?\skey\s*=\s*(?:\"([^\"]*)\"|'([^']*)')"
 
 
 def dump_records_per_kind(bib_xml: DataFrame) -> DataFrame:
@@ -170,7 +183,8 @@ def dump_records_per_kind(bib_xml: DataFrame) -> DataFrame:
     df = bib_xml.select(
         "dump", "record_id", "received_at",
         F.regexp_extract("xml", _KIND_RE, 1).alias("kind"),
-        F.nullif(F.regexp_extract("xml", _KEY_RE, 1), F.lit("")).alias("key"))
+        F.nullif(F.concat(F.regexp_extract("xml", _KEY_RE, 1), F.regexp_extract("xml", _KEY_RE, 2)),
+                 F.lit("")).alias("key"))
     return df.groupBy("dump", "kind").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("record_id").alias("n_records"),
@@ -183,7 +197,7 @@ DUMP_RECORDS_PER_KIND_SQL = """
 SELECT dump, kind, count(*) AS n_rows, count(DISTINCT record_id) AS n_records,
        count(DISTINCT key) AS n_keys, min(received_at) AS first_received, max(received_at) AS last_received
 FROM (SELECT dump, record_id, received_at, regexp_extract(xml, '^\\s*<([A-Za-z_][A-Za-z0-9_.:-]*)', 1) AS kind,
-             nullif(regexp_extract(xml, '^\\s*<[^>]*?\\skey="([^"]*)"', 1), '') AS key FROM bib_xml)
+             nullif(regexp_extract(xml, '^\\s*<[^>]*?\\skey\\s*=\\s*("[^"]*"|''[^'']*'')', 1)[2:-2], '') AS key FROM bib_xml)
 GROUP BY dump, kind
 """
 
@@ -246,14 +260,14 @@ def append_new_papers(new_rows: DataFrame, articles_path: str, inproceedings_pat
     spark = new_rows.sparkSession
     stored_keys = (spark.read.parquet(articles_path).select("pub_key")
                    .unionByName(spark.read.parquet(inproceedings_path).select("pub_key")))
-    clash = new_rows.select("pub_key").join(stored_keys, "pub_key", "left_semi").limit(1).collect()
+    ensure_checkpoint_dir(spark)
+    rows = new_rows.checkpoint()  # parsed once, for the checks and both writes
+    clash = rows.select("pub_key").join(stored_keys, "pub_key", "left_semi").limit(1).collect()
     if clash:
         raise ValueError(f"key already stored: {clash[0]['pub_key']}")
-    dup = new_rows.groupBy("pub_key").count().filter("count > 1").limit(1).collect()
+    dup = rows.groupBy("pub_key").count().filter("count > 1").limit(1).collect()
     if dup:
         raise ValueError(f"key would be stored twice: {dup[0]['pub_key']}")
-    ensure_checkpoint_dir(spark)
-    rows = new_rows.checkpoint()
     (rows.filter(F.col("kind") == "article")
      .select("pub_key", "title", F.col("venue").alias("journal"), "year", "authors")
      .write.mode("append").parquet(articles_path))
@@ -268,13 +282,14 @@ def upsert_dump_into_collections(articles: DataFrame, inproceedings: DataFrame,
 
     One anti join removes replaced stored rows; a union adds the dump rows.
     ``origin`` tells whether a row came from the dump or was kept as stored.
+    A key delivered under both kinds has one winner.
     """
-    return upsert_dump_into_collections_from(articles, inproceedings, dump_papers(bib_xml))
+    return upsert_dump_into_collections_from(articles, inproceedings, dump_papers(bib_xml, by_kind=False))
 
 
 def upsert_dump_into_collections_from(articles: DataFrame, inproceedings: DataFrame,
                                       winners: DataFrame) -> DataFrame:
-    """Upsert already-resolved winning versions (one row per kind and key) into the stored tables."""
+    """Upsert already-resolved winning versions (one row per key) into the stored tables."""
     dump = winners.select(*PAPER_COLUMNS)
     stored = _stored(articles, inproceedings).select(*PAPER_COLUMNS)
     kept = stored.join(dump.select("kind", "pub_key"), ["kind", "pub_key"], "left_anti")

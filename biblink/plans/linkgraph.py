@@ -16,8 +16,15 @@ from biblink.operators.graph import bfs_distances, connected_components, with_co
 from biblink.operators.pagerank import PERSIST_EVERY, propagate, scale_to_total
 from biblink.operators.topk import top_k
 from biblink.session import ensure_checkpoint_dir
+from biblink.sinks.reports import format_lines, write_report_lines
 from biblink.sources import tables
-from biblink.sources.linkgraph import link_occurrences, merged_adjacency, parse_lines
+from biblink.sources.linkgraph import (
+    link_occurrences,
+    merged_adjacency,
+    number_lines,
+    parse_lines,
+    read_adjacency_text,
+)
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -384,6 +391,30 @@ def top_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_pages(titles, pagerank_fixed_iterations(titles, lines))
 
 
+def write_top_pages_report(top: DataFrame, path: str) -> None:
+    """Write the rows of :func:`top_pages` as ``id<tab>title<tab>rank`` lines, the highest rank first."""
+    write_report_lines(format_lines(top, ["id", "title", "rank"]), path, order=[F.desc("rank"), "id"])
+
+
+def rank_pages_from_files(spark: SparkSession, titles_path: str, links_path: str, ranks_path: str,
+                          report_path: str, k: int = 10) -> DataFrame:
+    """Rank the pages of a titles text file and an adjacency-list text file.
+
+    Writes every page's rank to ``ranks_path`` and the ``k`` highest-ranked
+    titled pages, in order, to ``report_path``, both as text.  Returns
+    ``id, title, rank``; a link target without a title line has a null title.
+    """
+    ensure_checkpoint_dir(spark)
+    titles = number_lines(spark, titles_path).select(F.col("id").alias("page_id"), "title").checkpoint()
+    links = read_adjacency_text(spark, links_path)
+    ranks = pagerank_fixed_iterations(titles, links)
+    pages = (ranks.join(titles.withColumnRenamed("page_id", "id"), "id", "left")
+             .select("id", "title", "rank").checkpoint())
+    write_report_lines(format_lines(pages), ranks_path)
+    write_top_pages_report(top_pages(titles, ranks, k), report_path)
+    return pages
+
+
 def personalized_pagerank(link_lines: DataFrame, seeds: list[int] | tuple[int, ...] = (1,),
                           damping: float = DAMPING, iterations: int = ITERATIONS,
                           state_dir: str | None = None) -> DataFrame:

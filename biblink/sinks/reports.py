@@ -15,7 +15,7 @@ def format_lines(df: DataFrame, columns: list[str] | None = None, sep: str = "\t
     return df.select(*cols, F.concat_ws(sep, *parts).alias("line"))
 
 
-def write_report_lines(df: DataFrame, path: str, order: str | list[str] | None = None,
+def write_report_lines(df: DataFrame, path: str, order: str | list[str | Column] | None = None,
                        line_col: str = "line") -> None:
     """Write the ``line`` column as text, in ``order``.
 
@@ -26,6 +26,6 @@ def write_report_lines(df: DataFrame, path: str, order: str | list[str] | None =
     refuse_input_location(df, path)
     out = df
     if order:
-        keys = [order] if isinstance(order, str) else list(order)
+        keys = [order] if isinstance(order, str) else order
         out = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     out.select(line_col).write.mode("errorifexists").text(path)

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from biblink.functions.xml import (
     decode_named_entities,
     last_nonempty,
+    nothing_after_root,
     root_element,
+    start_tag,
     strip_inline_tags,
 )
 
@@ -49,7 +51,9 @@ def parse_records(bib_xml: DataFrame, kinds: tuple[str, ...] | None = None,
     Output columns: record_id, dump, received_at, kind, pub_key, mdate (date),
     title, venue (journal or booktitle), year, authors (non-empty author
     elements in document order; editors excluded) and well_formed.  Missing
-    children give '' and a repeated child gives its last non-empty text.
+    children give '' and a repeated child gives its last non-empty text.  A
+    malformed record still has the key and mdate of its start tag; text or a
+    second element after the root makes a record malformed.
     ``kinds`` keeps only those root elements (filtered before parsing);
     ``extra`` names input columns to carry through unchanged.
     """
@@ -58,7 +62,8 @@ def parse_records(bib_xml: DataFrame, kinds: tuple[str, ...] | None = None,
         df = df.filter(F.col("kind").isin(list(kinds)))
     prepared = strip_inline_tags(decode_named_entities(F.col("xml")))
     rec = F.from_xml(prepared, RECORD_SCHEMA, XML_OPTIONS)
-    df = df.withColumn("_r", rec)
+    df = df.withColumn("_r", rec).withColumn("_tag", F.when(
+        F.col("_r._corrupt").isNotNull(), F.from_xml(start_tag(prepared), "_key string, _mdate string")))
     venue = (F.when(F.col("kind") == "article", last_nonempty("_r.journal"))
              .when(F.col("kind") == "inproceedings", last_nonempty("_r.booktitle"))
              .otherwise(F.coalesce(last_nonempty("_r.booktitle"), last_nonempty("_r.journal"))))
@@ -66,13 +71,14 @@ def parse_records(bib_xml: DataFrame, kinds: tuple[str, ...] | None = None,
                        lambda x: x.isNotNull() & (x != F.lit("")))
     return df.select(
         "record_id", "dump", "received_at", "kind",
-        F.col("_r._key").alias("pub_key"),
-        _to_date(F.col("_r._mdate")).alias("mdate"),
+        F.coalesce("_r._key", "_tag._key").alias("pub_key"),
+        _to_date(F.coalesce("_r._mdate", "_tag._mdate")).alias("mdate"),
         last_nonempty("_r.title").alias("title"),
         venue.alias("venue"),
         last_nonempty("_r.year").alias("year"),
         authors.alias("authors"),
-        (F.col("_r._corrupt").isNull() & F.col("kind").isNotNull()).alias("well_formed"),
+        (F.col("_r._corrupt").isNull() & F.col("kind").isNotNull() & nothing_after_root(F.col("xml")))
+        .alias("well_formed"),
         *extra,
     )
 

@@ -76,17 +76,17 @@ def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(spark, path).select(F.col("id").alias("line_no"), F.col("title").alias("line"))
 
 
-def number_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def number_lines(spark: SparkSession, path: str | list[str], separator: str | None = None) -> DataFrame:
     """Read text files and number their lines 1, 2, ... in file order, with no gaps.
 
     Files are ordered by path and split into blocks that are read in
     parallel.  Each row carries its file, block start and a monotonically
     increasing id (increasing within a block).  A small per-block table of
     row counts gets a running sum, which gives every block its first line
-    number; it has one row per block, so it is broadcast back.  No step
-    orders all rows in one task.  Returns ``id, title`` (the line text as is).
+    number.  No step orders all rows in one task.  Returns ``id, title`` (the
+    line text as is).  ``separator`` ends a line instead of the usual line ends.
     """
-    df = spark.read.text(path).select(
+    df = spark.read.text(path, lineSep=separator).select(
         F.col("value").alias("title"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -95,8 +95,7 @@ def number_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     w = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    joined = df.join(F.broadcast(offsets.select("_file", "_block", "_first", "_offset")),
-                     ["_file", "_block"])
+    joined = df.join(offsets.select("_file", "_block", "_first", "_offset"), ["_file", "_block"])
     return joined.select(
         (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint").alias("id"),
         "title")

@@ -16,6 +16,7 @@ INPROCEEDINGS_SCHEMA = "pub_key string, title string, booktitle string, year str
 BIB_XML_SCHEMA = "record_id bigint, dump string, received_at timestamp, xml string"
 TITLES_SCHEMA = "page_id bigint, title string"
 LINK_LINES_SCHEMA = "line_no bigint, line string"
+VENUE_AREAS_SCHEMA = "venue string, area string"
 
 SCHEMAS = {
     "articles": ARTICLES_SCHEMA,
@@ -23,6 +24,7 @@ SCHEMAS = {
     "bib_xml": BIB_XML_SCHEMA,
     "titles": TITLES_SCHEMA,
     "link_lines": LINK_LINES_SCHEMA,
+    "venue_areas": VENUE_AREAS_SCHEMA,
 }
 
 
@@ -58,6 +60,10 @@ def link_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "link_lines")
 
 
+def venue_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "venue_areas")
+
+
 def read_collection(spark: SparkSession, fmt: str, path: str | None = None,
                     schema: str | None = None, **options: str) -> DataFrame:
     """Partitioned read of a whole stored collection in any Spark data source format.

@@ -1,7 +1,7 @@
 """Structured Streaming over the dump record feed.
 
 The feed is read with ``readStream`` and a declared schema.  Keys are
-resolved by a streaming aggregation: ``groupBy(kind, pub_key)`` with
+resolved by a streaming aggregation: ``groupBy(pub_key)`` with
 ``max_by`` over the version order keeps exactly one winner per key in the
 state store, whatever the arrival order.  Output mode ``update`` hands each
 micro-batch only the keys whose winner changed, and ``foreachBatch`` appends
@@ -64,12 +64,12 @@ def _run(query: StreamingQuery) -> None:
 
 def _winner_stream(feed: DataFrame) -> DataFrame:
     recs = require_valid(parse_records(feed, PAPER_KINDS))
-    payload = F.struct(*WINNER_FIELDS)
-    return recs.groupBy("kind", "pub_key").agg(F.max_by(payload, winner_order()).alias("w"))
+    payload = F.struct("kind", *WINNER_FIELDS)
+    return recs.groupBy("pub_key").agg(F.max_by(payload, winner_order()).alias("w"))
 
 
 class WinnerLog:
-    """Folder of per-batch winner changes: ``<root>/batch=N`` with kind, pub_key, w, batch."""
+    """Folder of per-batch winner changes: ``<root>/batch=N`` with pub_key, w (the winning record) and batch."""
 
     def __init__(self, root: str):
         self.root = root
@@ -87,13 +87,13 @@ class WinnerLog:
         """Current winner per key: the latest logged version (latest batch, then version order)."""
         log = self.read(spark)
         if log is None:
-            schema = ("kind string, pub_key string, title string, venue string, year string, "
+            schema = ("pub_key string, kind string, title string, venue string, year string, "
                       "mdate date, authors array<string>, received_at timestamp, record_id bigint")
             return spark.createDataFrame([], schema)
-        best = log.groupBy("kind", "pub_key").agg(
+        best = log.groupBy("pub_key").agg(
             F.max_by("w", F.struct("batch", F.col("w.mdate"), F.col("w.received_at"),
                                    F.col("w.record_id"))).alias("w"))
-        return best.select("kind", "pub_key", "w.*")
+        return best.select("pub_key", "w.*")
 
 
 def consume_winners(spark: SparkSession, feed_path: str, state_dir: str | None = None,
@@ -107,10 +107,12 @@ def consume_winners(spark: SparkSession, feed_path: str, state_dir: str | None =
     log = WinnerLog(os.path.join(state_dir, "winners"))
 
     def handle(changes: DataFrame, batch_id: int) -> None:
-        changes = changes.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        # Kept, so that the state is read and updated once however often the batch is used.
+        changes = changes.withColumn("batch", F.lit(batch_id).cast("bigint")).persist()
         if on_batch is not None:
             on_batch(changes, batch_id, log)
         _write_batch(changes, log.root, batch_id)
+        changes.unpersist()
 
     query = (_winner_stream(read_feed(spark, feed_path, max_files_per_trigger))
              .writeStream.outputMode("update").foreachBatch(handle)
@@ -147,7 +149,7 @@ def stream_author_paper_counts(spark: SparkSession, feed_path: str, state_dir: s
     def authors_of(df: DataFrame, sign: int) -> DataFrame:
         return df.select(F.explode(F.array_distinct("w.authors")).alias("author"),
                          F.lit(sign).alias("d_papers"),
-                         F.when(F.col("kind") == "article", F.lit(sign)).otherwise(F.lit(0)).alias("d_articles"))
+                         F.when(F.col("w.kind") == "article", F.lit(sign)).otherwise(F.lit(0)).alias("d_articles"))
 
     def on_batch(changes: DataFrame, batch_id: int, log: WinnerLog) -> None:
         previous = log.read(spark, before=batch_id)
@@ -155,8 +157,8 @@ def stream_author_paper_counts(spark: SparkSession, feed_path: str, state_dir: s
         if previous is None:
             delta = plus
         else:
-            old = (previous.join(changes.select("kind", "pub_key"), ["kind", "pub_key"], "left_semi")
-                   .groupBy("kind", "pub_key").agg(F.max_by("w", "batch").alias("w")))
+            old = (previous.join(changes.select("pub_key"), "pub_key", "left_semi")
+                   .groupBy("pub_key").agg(F.max_by("w", "batch").alias("w")))
             delta = plus.unionByName(authors_of(old, -1))
         _write_batch(delta.groupBy("author").agg(F.sum("d_papers").alias("d_papers"),
                                                  F.sum("d_articles").alias("d_articles")),

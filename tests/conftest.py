@@ -14,7 +14,7 @@ import pytest
 
 from biblink.session import build_session
 
-TABLES = ("articles", "inproceedings", "bib_xml", "titles", "link_lines")
+TABLES = ("articles", "inproceedings", "bib_xml", "titles", "link_lines", "venue_areas")
 
 
 def data_dir(name: str) -> str:
