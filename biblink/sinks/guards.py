@@ -59,4 +59,4 @@ def require_unique_key(df: DataFrame, key: list[str], what: str = "table") -> Da
                    F.concat_ws("/", *[F.col(k).cast("string") for k in key]))
     checked = dup.select(*key, F.when(F.col("_n") > 1, F.raise_error(msg)).alias("_chk"))
     out = df.join(checked, key, "left")
-    return out.filter(F.col("_chk").isNull()).drop("_chk")
+    return out.filter(F.col("_chk").isNull()).select(*df.columns)
