@@ -24,6 +24,7 @@ from biblink.operators.graph import (
 from biblink.operators.pagerank import PERSIST_EVERY, propagate
 from biblink.operators.topk import top_k
 from biblink.plans.common import SQL_ALL_PAPERS, all_papers, read_bibliography, sql_area, sql_decade, sql_names
+from biblink.session import ensure_checkpoint_dir
 from biblink.sinks.reports import write_report_lines
 
 # --------------------------------------------------------------------------------------
@@ -229,9 +230,6 @@ def avg_collaborators_within_area_job(spark: SparkSession, tables_dir: str) -> D
     return avg_collaborators_within_area(*read_bibliography(spark, tables_dir))
 
 
-REPORT_TEXT = "The avg. number of collobrators at year  {decade} in the area {area} is :   {avg}"
-
-
 def collaborators_report_lines(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """The 28 cells as the legacy report's text lines, numbered in report order.
 
@@ -347,7 +345,8 @@ def coauthor_pagerank(articles: DataFrame, inproceedings: DataFrame, damping: fl
     Each pair is used in both directions; a node passes its rank to its
     neighbours in proportion to the pair weights.
     """
-    w = coauthor_pair_weights(articles, inproceedings)
+    ensure_checkpoint_dir(articles.sparkSession)
+    w = coauthor_pair_weights(articles, inproceedings).checkpoint()  # several jobs below read the pairs
     both = (w.select(F.col("a").alias("src"), F.col("b").alias("dst"), "n_papers")
             .unionByName(w.select(F.col("b").alias("src"), F.col("a").alias("dst"), "n_papers")))
     strength = both.groupBy("src").agg(F.sum("n_papers").alias("ws"))
@@ -370,8 +369,9 @@ def coauthor_pagerank_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coauthor_triangle_count(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """Per author with co-authors: number of co-authors and of co-author triangles."""
+    ensure_checkpoint_dir(articles.sparkSession)
     edges = _coauthor_edges(articles, inproceedings).select(F.col("src").alias("u"),
-                                                            F.col("dst").alias("v"))
+                                                            F.col("dst").alias("v")).checkpoint()
     return triangle_counts(edges).select(F.col("id").alias("author"),
                                          F.col("n_neighbors").alias("n_coauthors"), "n_triangles")
 

@@ -9,6 +9,7 @@ all links are summed map-side before any shuffle.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -450,11 +451,14 @@ def hits_scores(link_lines: DataFrame, rounds: int = 20) -> DataFrame:
     spark = link_lines.sparkSession
     ensure_checkpoint_dir(spark)
     pairs = link_occurrences(link_lines).distinct().checkpoint()
+    # Kept partitioned by source, so the forward step of a round moves only hub scores.  The backward
+    # step shuffles the pairs: popular targets are hot, and adaptive execution can split a shuffled one.
+    by_source = pairs.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     nodes = (pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id")))
              .distinct().checkpoint())
 
     def forward(hub: DataFrame) -> DataFrame:
-        return (pairs.join(hub, pairs["src"] == hub["id"]).groupBy(pairs["dst"].alias("id"))
+        return (by_source.join(hub, by_source["src"] == hub["id"]).groupBy(by_source["dst"].alias("id"))
                 .agg(F.sum("v").alias("v")))
 
     def backward(auth: DataFrame) -> DataFrame:
@@ -473,6 +477,7 @@ def hits_scores(link_lines: DataFrame, rounds: int = 20) -> DataFrame:
         else:
             auth = scaled(forward(hub).checkpoint())
             hub = scaled(backward(auth).checkpoint())
+    by_source.unpersist()
     if auth is None:
         auth = nodes.select("id", F.lit(0.0).alias("v"))
     return (nodes.join(hub.withColumnRenamed("v", "hub"), "id", "left")
