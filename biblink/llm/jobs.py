@@ -64,11 +64,14 @@ def judged_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that lie hashed over 32 shards, moved to 40 shards of equal size."""
-    places = resharding.reshard(read_table(spark, tables_dir, "documents"), old_shards=32, shares=[1.0] * 40,
-                                old_shard=F.pmod(F.xxhash64("doc_id"), F.lit(32)))
-    return places.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"), "old_shard")
+    """Documents that lie hashed over 32 shards, moved to 40 shards of equal size and read back from the shard files."""
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(32)).cast("int")
+    shards = resharding.write_shards(read_table(spark, tables_dir, "documents"), hashed, new_state_dir(spark, "shards"))
+    places = resharding.reshard(shards, old_shard=F.col("shard"), old_shards=32, shares=[1.0] * 40, old_slot=F.col("slot"))
+    moved = resharding.rewrite_shards(shards, places, new_state_dir(spark, "moved-shards"))
+    text = F.coalesce("text", F.lit(""))
+    return moved.select("doc_id", (F.octet_length(text).cast("bigint") + 16).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                        F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), hashed.alias("old_shard"))
 
 
 def archived_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

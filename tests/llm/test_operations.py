@@ -117,6 +117,23 @@ def test_resharding(spark, empty):
     assert resharding.reshard(empty, F.lit(0), 1, [1.0, 1.0]).count() == 0
 
 
+def test_rewritten_shards_hold_every_row(spark, scratch_dir):
+    # Shards 0 and 2 stay as they are; some ids are null or occur twice.
+    many = spark.range(900).select(F.when(F.col("id") % 10 > 0, F.floor(F.col("id") / 2)).alias("doc_id"),
+                                   F.concat(F.lit("text "), F.col("id") + 1000).alias("text"), (F.col("id") % 3).alias("part"))
+    old = resharding.write_shards(many, F.col("part"), os.path.join(scratch_dir, "old"))
+    places = resharding.reshard(old, F.col("shard"), 3, [1.0, 0.5, 1.0, 0.5], old_slot=F.col("slot"))
+    got = resharding.rewrite_shards(old, places, os.path.join(scratch_dir, "new"))
+    key = lambda r: (r.text, r.doc_id, r.part)
+    assert sorted(map(key, got.collect())) == sorted(map(key, many.collect()))
+    slots = {r.shard: sorted(r.slots) for r in got.groupBy("shard").agg(F.collect_list("slot").alias("slots")).collect()}
+    assert len(slots) == 4 and all(s == list(range(len(s))) for s in slots.values())
+    assert {f for f in os.listdir(os.path.join(scratch_dir, "new")) if "=" in f} == {"shard=1", "shard=3"}
+    none = resharding.write_shards(many.limit(0), F.col("part"), os.path.join(scratch_dir, "none"))
+    places = resharding.reshard(none, F.col("shard"), 3, [1.0], old_slot=F.col("slot"))
+    assert resharding.rewrite_shards(none, places, os.path.join(scratch_dir, "none-new")).count() == 0
+
+
 def test_archives(spark, scratch_dir):
     pages = spark.createDataFrame([(3, "http://a/\r\nb", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "u", None), (5, "u", ""), (4, "u", "x\r\n\r\ny")],
                                   "page_id bigint, url string, html string")
