@@ -18,9 +18,12 @@ from pyspark.sql.types import BinaryType
 from biblink.llm.common import stored
 
 #: Bytes that can begin a record: a gzip member, or the version line of an uncompressed record.
-_START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_START = re.compile(rb"\x1f\x8b\x08|WARC/\d\.\d+\r\n")
+_VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
+#: Compressed bytes that are unzipped at a time.
+_CHUNK = 1 << 16
 
-RECORD = ("archive string, offset bigint, length bigint, problem string, record_id string, record_type string, "
+RECORD = ("archive string, offset bigint, length bigint, member_offset bigint, member_length bigint, problem string, record_id string, record_type string, "
           "refers_to string, url string, payload_bytes bigint, payload_digest string, payload binary")
 
 
@@ -104,44 +107,64 @@ def parse_record(record: bytes) -> dict | str:
             "size": len(head) + 4 + size + 4}
 
 
-def salvage(data: bytes) -> Iterator[dict]:
+def salvage(data: bytes, starts: re.Pattern[bytes] = _START) -> Iterator[dict]:
     """All readable records of an archive, and the byte ranges between them that can't be read.
 
     A record that fails a check (gzip checksum, header, length or payload
     digest) is passed over: reading goes on at the next place after its start
-    where a gzip member or a version line begins a sound record.  The bytes in
-    between are reported as one gap with the first problem met.
+    where a gzip member or a version line (``starts``) begins a sound record.
+    The bytes in between are reported as one gap with the first problem met.
+
+    A gzip member may hold any number of records.  ``offset`` and ``length`` are
+    then those of the member; ``member_offset`` and ``member_length`` say where
+    in its unzipped bytes a record or gap lies.  Of a member that is cut short,
+    the whole records before the cut are read, and the member is a gap too.
     """
     at, gap, problem = 0, None, None
     while at < len(data):
-        used, found = 0, "start"
-        if data.startswith(b"\x1f\x8b\x08", at):
-            unzip = zlib.decompressobj(31)
-            try:
-                record = unzip.decompress(memoryview(data)[at:])
-                used = len(data) - at - len(unzip.unused_data) if unzip.eof else 0
-                found = parse_record(record) if record and used else {} if used else "truncated"
-            except zlib.error:
-                found = "gzip"
-        elif _START.match(data, at):
-            found = parse_record(data[at:_record_end(data, at)])
-            used = found["size"] if isinstance(found, dict) else 0
-        if isinstance(found, dict):
-            if gap is not None:
-                yield {"offset": gap, "length": at - gap, "problem": problem}
-                gap = None
-            if found:
-                yield {"offset": at, "length": used, **found}
-            at += used
-        else:
+        rows, used, found = [], 0, "start"
+        if starts.match(data, at):
+            if data.startswith(b"\x1f\x8b\x08", at):
+                plain, used, found = _unzip(data, at)
+                rows = [row | {"offset": at, "length": used, "member_offset": row["offset"], "member_length": row["length"]}
+                        for row in salvage(plain, _VERSION)]
+                sound = [row for row in rows if "problem" not in row]
+                if found or not sound:
+                    found = found or (rows[0]["problem"] if rows else None)
+                    rows = sound
+            else:
+                record = parse_record(data[at:_record_end(data, at)])
+                found = record if isinstance(record, str) else None
+                if not found:
+                    used = record["size"]
+                    rows = [{"offset": at, "length": used, **record}]
+        if gap is not None and (rows or not found):
+            yield {"offset": gap, "length": at - gap, "problem": problem}
+            gap = None
+        yield from rows
+        if found:
             if gap is None:
                 gap, problem = at, found
-            following = _START.search(data, at + 1)
+            following = starts.search(data, at + 1)
             at = following.start() if following else len(data)
+        else:
+            at += used
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "problem": problem}
 
 
+def _unzip(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """The unzipped bytes of the gzip member at ``at``, its length, and what is wrong with it."""
+    unzip, parts, end = zlib.decompressobj(31), [], at
+    try:
+        while not unzip.eof and end < len(data):
+            parts.append(unzip.decompress(data[end:end + _CHUNK]))
+            end = min(end + _CHUNK, len(data))
+    except zlib.error:
+        return b"", 0, "gzip"
+    return b"".join(parts), end - len(unzip.unused_data) - at, None if unzip.eof else "truncated"
+
+
 def _record_end(data: bytes, at: int) -> int:
     """Where the uncompressed record that starts at ``at`` says it ends."""
     head = data.find(b"\r\n\r\n", at)

@@ -108,3 +108,19 @@ def test_salvage_reads_on_after_damage(packed):
     gaps = [(r["offset"], r["length"]) for r in rows if "problem" in r]
     assert gaps == [(len(parts[0] + parts[1]), len(broken)), (len(data) - 20, 20)]
     assert sum(r["length"] for r in rows) == len(data)
+
+
+def test_salvage_reads_all_records_of_a_gzip_member():
+    # Records and damage made up for this test.
+    records = [b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: 4\r\n\r\ntext\r\n\r\n" % i for i in range(5)]
+    read = lambda data: [r.get("record_id", r.get("problem")) for r in warc.salvage(data)]
+    names = [f"<urn:page:{i}>" for i in range(5)]
+    whole = gzip.compress(b"".join(records), mtime=0)
+    assert read(whole) == names
+    broken = records[0].replace(b"Length: 4", b"Length: 3")
+    member = gzip.compress(broken + records[1] + b"rest", mtime=0)
+    rows = list(warc.salvage(member + whole))
+    assert [r.get("record_id", r.get("problem")) for r in rows] == ["length", names[1], "start", *names]
+    assert [(r["offset"], r["member_offset"], r["member_length"]) for r in rows[:3]] == [
+        (0, 0, len(broken)), (0, len(broken), len(records[1])), (0, len(broken + records[1]), 4)]
+    assert read(whole[:-8]) == [*names, "truncated"]
