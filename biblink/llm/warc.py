@@ -94,10 +94,13 @@ def parse_record(record: bytes) -> dict | str:
     size = int(length)
     if rest[size:size + 4] != b"\r\n\r\n":
         return "length"
-    http, _, payload = rest[:size].partition(b"\r\n\r\n")
+    block, kind = rest[:size], fields.get("content-type", "").partition(";")[0].strip().lower()
+    # Only a record that doesn't state its type is judged by how it begins.
+    is_http = kind == "application/http" or not kind and block.startswith(b"HTTP/")
+    http, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
     revisit = fields.get("warc-type") == "revisit"
-    if digest and not revisit and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
+    if digest and not revisit and _contradicts(digest, payload):
         return "digest"
     stated = re.search(rb"(?im)^content-length:\s*(\d+)", http)
     return {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
@@ -107,6 +110,21 @@ def parse_record(record: bytes) -> dict | str:
             "size": len(head) + 4 + size + 4}
 
 
+def _contradicts(digest: str, payload: bytes) -> bool:
+    """Whether a digest (``algorithm:value``, or a bare SHA-1) is one of another payload.
+
+    Known are MD5 and SHA digests in hexadecimal or base32; any other can't be checked.
+    """
+    algorithm, _, value = digest.rpartition(":")
+    algorithm = algorithm.strip().lower().replace("-", "") or "sha1"
+    if algorithm not in ("md5", "sha1", "sha256", "sha384", "sha512"):
+        return False
+    found = hashlib.new(algorithm, payload).digest()
+    value = value.strip().rstrip("=").upper()
+    known = {len(text): text for text in (found.hex().upper(), base64.b32encode(found).decode().rstrip("="))}
+    return known.get(len(value), value) != value
+
+
 def salvage(data: bytes, starts: re.Pattern[bytes] = _START) -> Iterator[dict]:
     """All readable records of an archive, and the byte ranges between them that can't be read.
 

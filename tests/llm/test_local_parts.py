@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 
@@ -124,3 +126,18 @@ def test_salvage_reads_all_records_of_a_gzip_member():
     assert [(r["offset"], r["member_offset"], r["member_length"]) for r in rows[:3]] == [
         (0, 0, len(broken)), (0, len(broken), len(records[1])), (0, len(broken + records[1]), 4)]
     assert read(whole[:-8]) == [*names, "truncated"]
+
+
+@pytest.mark.parametrize(("kind", "block", "payload"), [
+    ("text/plain", b"one\r\n\r\ntwo", b"one\r\n\r\ntwo"), ("application/warc-fields", b"software: x\r\n", b"software: x\r\n"),
+    ("Application/HTTP; msgtype=response", b"HTTP/1.1 200 OK\r\n\r\none\r\n\r\ntwo", b"one\r\n\r\ntwo")])
+def test_payload_and_digest_of_any_record(kind, block, payload):
+    # Records made up for this test.
+    sha1, sha256 = hashlib.sha1(payload), hashlib.sha256(payload)
+    base32 = base64.b32encode(sha1.digest()).decode()
+    read = lambda digest: warc.parse_record(b"WARC/1.1\r\nContent-Type: %s\r\nWARC-Payload-Digest: %s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (
+        kind.encode(), digest.encode(), len(block), block))
+    for digest in (f"sha1:{base32}", f"sha1:{sha1.hexdigest()}", f"sha256:{sha256.hexdigest()}", "blake3:abc"):
+        assert read(digest)["payload"] == payload
+    assert read(f"sha1:{base32}")["payload_digest"] == base32
+    assert read(f"sha256:{'0' * 64}") == read(f"sha1:{'A' * 32}") == "digest"
