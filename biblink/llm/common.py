@@ -24,14 +24,14 @@ def fresh_name(taken: Iterable[str], base: str) -> str:
     return base
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to a new folder under the shared checkpoint folder and read back.
 
     Cuts the lineage, so a lost executor repeats no earlier work, and gives the
     planner the true size of the table.
     """
     path = new_state_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -81,7 +81,7 @@ def archived_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = warc.read_archives(spark, path).where("problem is null")
 
     def page(urn: str) -> Column:
-        return F.regexp_extract(urn, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
+        return F.regexp_extract(urn, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
 
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))

@@ -155,9 +155,8 @@ def _repeated_starts(rows: pa.Table, length: int, gram: int) -> pa.Table:
     # Equal strings have the anchor at the same place, so suffixes are grouped by anchor and distance from it.
     anchor = np.unique(rows["anchor"].to_numpy(), return_inverse=True)[1]
     group = anchor[row] * length + left[row] - offset
-    documents = np.unique(rows["id"].to_numpy(), return_inverse=True)[1]
     rank = np.empty(len(sizes), dtype=np.int64)
-    rank[np.lexsort((rows["place"].to_numpy(), documents))] = np.arange(len(sizes))
+    rank[np.lexsort((rows["place"].to_numpy(), rows["id"].to_numpy(), rows["turn"].to_numpy()))] = np.arange(len(sizes))
     earlier, later = longest_factors(np.frombuffer(b"".join(passages), np.uint8), begin[row] + offset, group, rank[row], length)
     steps = length - length % 8
     hit = (np.maximum(earlier, later) >= steps)
@@ -167,10 +166,10 @@ def _repeated_starts(rows: pa.Table, length: int, gram: int) -> pa.Table:
 
 
 def find_repeats(texts: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
-    """``id``, ``start``, ``end``: byte ranges of ``texts`` (``id``, ``text``) that are repeats.
+    """``id``, ``start``, ``end``: byte ranges of ``texts`` (``id``, ``text``, ``turn``) that are repeats.
 
-    With ``keep_first``, a string's first occurrence (by id, then place) is not
-    reported.  Ranges may overlap.
+    With ``keep_first``, a string's first occurrence (by turn, id and place) is
+    not reported.  Ranges may overlap.  Ids are unique; ids and turns are filled.
     """
     gram = length // 3
 
@@ -180,19 +179,20 @@ def find_repeats(texts: DataFrame, length: int = 200, keep_first: bool = True) -
                 part = batch.slice(at, 500)
                 found = [anchors((t.as_py() or "").encode(), length, gram) for t in part.column(1)]
                 place, value, around = (np.concatenate(x) for x in zip(*found, strict=True))
-                ids = np.repeat(part.column(0).to_numpy(zero_copy_only=False), [len(x[0]) for x in found])
-                yield pa.record_batch([pa.array(value.view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids), pa.array(place)],
-                                      names=["anchor", "around", "id", "place"])
+                ids, turns = (np.repeat(part.column(i).to_numpy(), [len(x[0]) for x in found]) for i in (0, 2))
+                yield pa.record_batch([pa.array(x) for x in (value.view(np.int64), around.view(np.int64), turns, ids, place)],
+                                      names=["anchor", "around", "turn", "id", "place"])
 
-    marked = stored(texts.mapInArrow(mark, "anchor bigint, around bigint, id bigint, place bigint"), "anchors")
+    marked = stored(texts.select("id", "text", "turn").mapInArrow(
+        mark, "anchor bigint, around bigint, turn bigint, id bigint, place bigint"), "anchors")
     again = marked.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     marked = stored(marked.join(again, "anchor"), "repeated-anchors")
     # Where even the surroundings are equal, so is every string with this anchor.
-    kinds = (marked.groupBy("anchor", "around").agg(F.min(F.struct("id", "place")).alias("first"), F.count("*").alias("n")))
+    kinds = (marked.groupBy("anchor", "around").agg(F.min(F.struct("turn", "id", "place")).alias("first"), F.count("*").alias("n")))
     kinds = stored(kinds, "anchor-surroundings")
     same = marked.join(kinds.where("n > 1").select("anchor", "around", "first"), ["anchor", "around"])
     if keep_first:
-        same = same.where(F.struct("id", "place") != F.col("first"))
+        same = same.where(F.struct("turn", "id", "place") != F.col("first"))
     ranges = same.select("id", (F.col("place") - (length - gram)).alias("start"), (F.col("place") + length).alias("end"))
 
     # Of surroundings that differ, one passage each is compared with the others of its anchor.
@@ -202,21 +202,21 @@ def find_repeats(texts: DataFrame, length: int = 200, keep_first: bool = True) -
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, text, its in zip(*batch.columns, strict=True):
+            for turn, name, text, its in zip(*batch.columns, strict=True):
                 data, rows = text.as_py().encode(), []
                 for spot in its.as_py():
                     at = spot["place"]
                     low, high = max(at - (length - gram), 0), min(at + length, len(data))
                     if spot["crowded"]:
                         hashes = RangeHash(data[low:high]).of(slice(0, high - low - length + 1), slice(length, None)).view(np.int64)
-                        rows += [(h, name.as_py(), low + i, 0, None) for i, h in enumerate(hashes[:at - low + 1].tolist())]
+                        rows += [(h, turn.as_py(), name.as_py(), low + i, 0, None) for i, h in enumerate(hashes[:at - low + 1].tolist())]
                     else:
-                        rows.append((spot["anchor"], name.as_py(), at, at - low, data[low:high]))
+                        rows.append((spot["anchor"], turn.as_py(), name.as_py(), at, at - low, data[low:high]))
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds_of, strict=True)], names=names)
 
-    names, kinds_of = ["anchor", "id", "place", "anchor_at", "passage"], [*[pa.int64()] * 4, pa.binary()]
-    passages = stored(texts.join(places, "id").select("id", "text", "places").mapInArrow(
-        cut, "anchor bigint, id bigint, place bigint, anchor_at bigint, passage binary"), "passages")
+    names, kinds_of = ["anchor", "turn", "id", "place", "anchor_at", "passage"], [*[pa.int64()] * 5, pa.binary()]
+    passages = stored(texts.join(places, "id").select("turn", "id", "text", "places").mapInArrow(
+        cut, "anchor bigint, turn bigint, id bigint, place bigint, anchor_at bigint, passage binary"), "passages")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, last = [], 0, None
@@ -237,10 +237,10 @@ def find_repeats(texts: DataFrame, length: int = 200, keep_first: bool = True) -
     compared = (passages.where("passage is not null").repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(compare, "id bigint, start bigint, end bigint, is_later boolean"))
     # Crowded anchors: one row for each string, matched by its own hash with a partial count in every task.
-    strings = passages.where("passage is null").select("anchor", "id", F.col("place").alias("start")).distinct()
-    found = strings.groupBy("anchor").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    strings = passages.where("passage is null").select("anchor", "turn", "id", F.col("place").alias("start")).distinct()
+    found = strings.groupBy("anchor").agg(F.min(F.struct("turn", "id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     crowded = strings.join(found, "anchor").select(
-        "id", "start", (F.col("start") + length).alias("end"), (F.struct("id", "start") != F.col("first")).alias("is_later"))
+        "id", "start", (F.col("start") + length).alias("end"), (F.struct("turn", "id", "start") != F.col("first")).alias("is_later"))
     matched = compared.unionByName(crowded)
     return ranges.unionByName((matched.where("is_later") if keep_first else matched).select("id", "start", "end"))
 
@@ -252,9 +252,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     Removes every byte in a ``length``-byte string that starts elsewhere too, in
     the same document or another; with ``keep_first``, only where the string
     has occurred before.  Texts are judged as given, not as left after removals.
-    A null text is an empty one; ids must be filled and unique.
+    A null text is an empty one.  Occurrences are ordered by id, null ids first;
+    rows with an equal id are documents of their own, in any order.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
+    # Ids can be null or repeated, so rows are told apart by a number that is written with them.
+    row = fresh_name(docs.columns, "row")
+    docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents", compression="zstd")
+    turn = F.coalesce(F.col(id_column).cast("bigint"), F.lit(-(1 << 63))) if keep_first else F.lit(0).cast("bigint")
+    texts = docs.select(F.col(row).alias("id"), F.col(text_column).alias("text"), turn.alias("turn")).where("text is not null")
     found = find_repeats(texts, length, keep_first)
     # Ranges of a document that touch become one, first those of each task, then all.
     earlier = Window.partitionBy("id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
@@ -274,5 +279,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     ends = F.concat(F.transform(spans, lambda r: r["start"]), F.array(size))
     pieces = F.zip_with(starts, ends, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")))
     rest = F.when(F.size(spans) == 0, data).otherwise(F.unhex(F.array_join(F.transform(pieces, lambda p: F.hex(p)), "")))
-    joined = docs.join(removed, docs[id_column] == removed[removed.columns[0]], "left")
-    return joined.select(*[docs[c] for c in docs.columns], ranges.alias(spans)).withColumn(kept, rest)
+    joined = docs.join(removed, docs[row] == removed[removed.columns[0]], "left")
+    return joined.select(*[docs[c] for c in docs.columns if c != row], ranges.alias(spans)).withColumn(kept, rest)

@@ -11,7 +11,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from biblink.llm import mixing, packing, repeats, resharding, token_store, vector_search, warc
+from biblink.llm import jobs, mixing, packing, repeats, resharding, token_store, vector_search, warc
 from biblink.llm.near_duplicates import near_duplicates
 from biblink.llm.quality import judge_documents, measure_documents
 
@@ -66,6 +66,20 @@ def test_repeats(docs, empty, rows, keep_first, crowded, monkeypatch):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [1, 1000])
+def test_repeats_with_null_and_equal_ids(spark, crowded, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    shared = words(20, 50)
+    texts = [(i, f"{words(21 + n, 20)} {shared} {words(31 + n, 20)}") for n, i in enumerate([7, 7, None, None, 3])]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    size = len(shared.encode())
+    cut = lambda keep: {r.text: sum(s.end - s.start for s in r.spans) for r in repeats.remove_repeats(docs, keep_first=keep).collect()}
+    assert all(size <= n < size + 9 for n in cut(False).values())
+    got = cut(True)
+    whole = [i for i, text in texts if not got[text]]
+    assert len(got) == 5 and whole == [None] and all(size <= n < size + 9 for n in got.values() if n)
+
+
 def test_quality(docs, empty):
     got = {r.doc_id: r.rules for r in judge_documents(measure_documents(docs)).collect()}
     assert [i for i, r in got.items() if r.base_failed] == [i for i in got if i in (3, 4, 5, 6, 7, 10)]
@@ -144,6 +158,13 @@ def test_archives(spark, scratch_dir):
                    "<urn:page:4>": ("response", None, 6, None)}
 
 
+def test_archived_pages_without_id(spark, scratch_dir):
+    pages = spark.createDataFrame([(None, "u", "a"), (1, "u", "b"), (2, "u", "b")], "page_id bigint, url string, html string")
+    pages.write.parquet(os.path.join(scratch_dir, "pages.parquet"))
+    got = {(r.page_id, r.payload_bytes, r.refers_to) for r in jobs.archived_pages_job(spark, scratch_dir).collect()}
+    assert got == {(None, 1, None), (1, 1, None), (2, 1, 1)}
+
+
 def test_vectors_that_cannot_take_part(spark):
     vectors = spark.createDataFrame([(0, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [1.0, 2.0]), (3, None), (4, [1.0, None]), (5, [float("nan"), 1.0]),
                                      (6, [float("inf"), 1.0]), (7, [-1.0, 0.0]), (50, [1.0])], "vec_id bigint, embedding array<double>")
