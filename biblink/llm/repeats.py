@@ -96,22 +96,29 @@ def longest_factors(data: np.ndarray, starts: np.ndarray, group: np.ndarray, pos
     Suffixes match only within their ``group``; ``position`` says which is
     earlier.  In suffix order, the longest match with an earlier suffix is with
     the nearest smaller position before or after it.  Lengths are exact in
-    steps of 8 bytes, up to ``length`` rounded up to that.
+    steps of 8 bytes, and for the whole ``length``, at which they end.
     """
-    steps = -(-length // 8)
+    steps, rest = divmod(length, 8)
     padded = np.concatenate([data, np.zeros(8 * steps + 8, dtype=np.uint8)])
     words = np.lib.stride_tricks.sliding_window_view(padded, 8)[:len(data) + 8 * steps]
-    ranks = {1: np.unique(np.ascontiguousarray(words).view(">u8").ravel(), return_inverse=True)[1]}  # by length in words
+    words = np.ascontiguousarray(words).view(">u8").ravel()
+    ranks = {1: np.unique(words, return_inverse=True)[1]}  # by length in words
 
-    def doubled(low: np.ndarray, size: int, by: int) -> np.ndarray:
-        high = np.concatenate([ranks[size][8 * by:], np.zeros(8 * by, dtype=np.int64)])
+    def doubled(low: np.ndarray, high: np.ndarray, by: int) -> np.ndarray:
+        high = np.concatenate([high[8 * by:], np.zeros(8 * by, dtype=np.int64)])
         return np.unique(low.astype(np.uint64) << np.uint64(32) | high.astype(np.uint64), return_inverse=True)[1]
 
     size = 1
     while 2 * size <= steps:
-        ranks[2 * size] = doubled(ranks[size], size, size)
+        ranks[2 * size] = doubled(ranks[size], ranks[size], size)
         size *= 2
-    whole = ranks[size] if size == steps else doubled(ranks[size], size, steps - size)
+    if not steps:
+        whole = np.zeros(len(words), dtype=np.int64)
+    else:
+        whole = ranks[size] if size == steps else doubled(ranks[size], ranks[size], steps - size)
+    if rest:
+        # The last bytes, fewer than a word, decide between strings whose words are all equal.
+        whole = doubled(whole, np.unique(words >> np.uint64(64 - 8 * rest), return_inverse=True)[1], steps)
     order = np.lexsort((position, whole[starts], group))
     at, owner, place = starts[order], group[order], position[order]
     # Common length of neighbours, from the longest ranks down.
@@ -120,6 +127,8 @@ def longest_factors(data: np.ndarray, starts: np.ndarray, group: np.ndarray, pos
         for _ in range(2 if size == max(ranks) else 1):
             here, there = at[1:] + 8 * common[1:], at[:-1] + 8 * common[1:]
             common[1:] += size * ((common[1:] + size <= steps) & (ranks[size][here] == ranks[size][there]))
+    if rest:
+        common[1:] += whole[at[1:]] == whole[at[:-1]]
     common[1:] *= owner[1:] == owner[:-1]
 
     def nearest(place: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -138,7 +147,7 @@ def longest_factors(data: np.ndarray, starts: np.ndarray, group: np.ndarray, pos
     for sign in (1, -1):
         best = np.maximum(nearest(sign * place, common), nearest(sign * place[::-1], after)[::-1])
         result = np.empty_like(best)
-        result[order] = 8 * best
+        result[order] = np.minimum(8 * best, length)
         results.append(result)
     return results[0], results[1]
 
@@ -158,11 +167,10 @@ def _repeated_starts(rows: pa.Table, length: int, gram: int) -> pa.Table:
     rank = np.empty(len(sizes), dtype=np.int64)
     rank[np.lexsort((rows["place"].to_numpy(), rows["id"].to_numpy(), rows["turn"].to_numpy()))] = np.arange(len(sizes))
     earlier, later = longest_factors(np.frombuffer(b"".join(passages), np.uint8), begin[row] + offset, group, rank[row], length)
-    steps = length - length % 8
-    hit = (np.maximum(earlier, later) >= steps)
+    hit = np.maximum(earlier, later) >= length
     start = rows["place"].to_numpy()[row] - left[row] + offset
     return pa.table({"id": rows["id"].to_numpy()[row][hit], "start": start[hit], "end": start[hit] + length,
-                     "is_later": (earlier >= steps)[hit]})
+                     "is_later": (earlier >= length)[hit]})
 
 
 def find_repeats(texts: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:

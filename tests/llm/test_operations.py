@@ -66,6 +66,16 @@ def test_repeats(docs, empty, rows, keep_first, crowded, monkeypatch):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [1, 1000])
+def test_repeats_of_exact_length(spark, crowded, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
+    shared = words(40, 40).replace("é", "e")[:100]
+    texts = [(0, f"1{shared[:99]}2"), (1, f"3{shared[:99]}4"), (2, f"5{shared}6"), (3, f"7{shared}8"), (4, "9" + shared[:97])]
+    docs = spark.createDataFrame([(i, t + words(50 + i, 30)) for i, t in texts], "doc_id bigint, text string")
+    got = {r.doc_id: [tuple(s) for s in r.spans] for r in repeats.remove_repeats(docs, length=100, keep_first=False).collect()}
+    assert got == {0: [], 1: [], 2: [(1, 101)], 3: [(1, 101)], 4: []}
+
+
 @pytest.mark.parametrize("crowded", [1, 1000])
 def test_repeats_with_null_and_equal_ids(spark, crowded, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
