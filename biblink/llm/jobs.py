@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblink.llm import (
+    byte_pairs,
     mixing,
     near_duplicates,
     packing,
@@ -108,3 +109,11 @@ def repeats_removed_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint").alias("n_bytes"),
                       F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
                       F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_pair_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-level BPE ids of every document, and the bytes that the ids decode to, as digests."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    ids = read_table(spark, tables_dir, "documents").select("doc_id", byte_pairs.encoded("text", ranks).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+                      F.sha2(byte_pairs.decoded("ids", ranks), 256).alias("decoded_sha256"))
