@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MEMO_PIECES, MEMO_CHARS = 300_000, 40
 
 _NEVER = 1 << 62
+#: Bytes of a piece whose prefixes are filled in order.
+_DEEP = 400
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,6 +38,18 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class _Follows(dict):
+    """Whether the second token of a pair can come directly after the first in an encoding."""
+
+    def __init__(self, pairs: BytePairs) -> None:
+        super().__init__()
+        self.pairs = pairs
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        self[pair] = answer = self.pairs.reached(pair[1]) and self.pairs.apart(*pair, _NEVER)
+        return answer
+
+
 class BytePairs:
     """A vocabulary of byte strings with merge ranks; a rank is also the token's id."""
 
@@ -44,7 +58,7 @@ class BytePairs:
         self.token = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
         self._halves: dict[int, tuple[int, int] | None] = {ranks[t]: None for t in ranks if len(t) == 1}
-        self._follows: dict[tuple[int, int], bool] = {}
+        self.follows = _Follows(self)
 
     def halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge gives this one; None for a byte, and for a token that merges never reach."""
@@ -52,21 +66,14 @@ class BytePairs:
             data = self.token[token]
             self._halves[token] = next(
                 ((a, b) for a, b in ((self.ranks.get(data[:i]), self.ranks.get(data[i:])) for i in range(1, len(data)))
-                 if a is not None and b is not None and self.reached(a) and self.reached(b) and self._apart(a, b, token)), None)
+                 if a is not None and b is not None and self.reached(a) and self.reached(b) and self.apart(a, b, token)), None)
         return self._halves[token]
 
     def reached(self, token: int) -> bool:
         """Whether merging this token's own bytes by rank ends in the token."""
         return len(self.token[token]) == 1 or self.halves(token) is not None
 
-    def follows(self, left: int, right: int) -> bool:
-        """Whether ``right`` can come directly after ``left`` in an encoding."""
-        pair = left, right
-        if pair not in self._follows:
-            self._follows[pair] = self._apart(left, right, _NEVER)
-        return self._follows[pair]
-
-    def _apart(self, left: int, right: int, limit: int) -> bool:
+    def apart(self, left: int, right: int, limit: int) -> bool:
         """Whether no merge of a rank below ``limit`` joins the two tokens while they are built.
 
         Goes back in time: the two parts that meet at the border exist together
@@ -90,7 +97,10 @@ class BytePairs:
 
 
 class PrefixTokens:
-    """The last token of every prefix of one piece, kept through appends and edits."""
+    """The last token of every prefix of one piece, kept through appends and edits.
+
+    A prefix's token is found when it is first asked for, from those of shorter prefixes.
+    """
 
     def __init__(self, pairs: BytePairs, data: bytes = b"") -> None:
         self.pairs, self.data, self.last = pairs, b"", [-1]
@@ -99,46 +109,59 @@ class PrefixTokens:
     def append(self, data: bytes) -> None:
         """Add bytes at the end; no stored token changes."""
         self.data += data
-        for end in range(len(self.last), len(self.data) + 1):
-            self.last.append(self._last(end))
+        self.last += [None] * len(data)
 
     def replace(self, start: int, end: int, data: bytes) -> int:
-        """Put ``data`` in place of the bytes from ``start`` to ``end``; returns how many prefixes were computed.
+        """Put ``data`` in place of the bytes from ``start`` to ``end``; returns how many prefixes were computed anew.
 
         Behind the edit the work stops once as many stored tokens in a row as
         the longest token has bytes come out as before: later ones depend on
         nothing else.
         """
-        tail = self.last[end + 1:]
+        before = self.filled()[end + 1:]
         self.data = self.data[:start] + data + self.data[end:]
-        del self.last[start + 1:]
         edited, same = start + len(data), 0
-        while len(self.last) <= len(self.data):
-            at = len(self.last)
-            self.last.append(self._last(at))
+        self.last[start + 1:] = [None] * (len(data) + len(before))
+        for at in range(start + 1, len(self.last)):
+            token = self.last_token(at)
             if at > edited:
-                same = same + 1 if self.last[at] == tail[at - edited - 1] else 0
-                if same >= self.pairs.longest:
-                    self.last += tail[at - edited:]
+                same = same + 1 if token == before[at - edited - 1] else 0
+                if same == self.pairs.longest:
+                    self.last[at + 1:] = before[at - edited:]
                     return at - start
         return len(self.data) - start
 
-    def _last(self, end: int) -> int:
-        pairs, data, last = self.pairs, self.data, self.last
-        for start in range(max(0, end - pairs.longest), end):
-            token = pairs.ranks.get(data[start:end])
-            if token is not None and pairs.reached(token) and (start == 0 or pairs.follows(last[start], token)):
-                return token
-        raise ValueError(f"no token for the byte {data[end - 1]}")
+    def last_token(self, end: int) -> int:
+        """The last token of the first ``end`` bytes' encoding."""
+        found = self.last[end]
+        if found is None:
+            pairs, data = self.pairs, self.data
+            ranks, follows = pairs.ranks, pairs.follows
+            for start in range(max(0, end - pairs.longest), end):
+                token = ranks.get(data[start:end])
+                if token is not None and (follows[self.last_token(start), token] if start else pairs.reached(token)):
+                    self.last[end] = found = token
+                    break
+            else:
+                raise ValueError(f"no token for the byte {data[end - 1]}")
+        return found
+
+    def filled(self) -> list[int]:
+        """The last tokens of all prefixes, shortest first (so that none has to wait for many shorter ones)."""
+        for end in range(1, len(self.last)):
+            self.last_token(end)
+        return self.last
 
     def ids(self) -> list[int]:
         """The ids of the piece; a piece that is itself in the vocabulary is that one token."""
         if self.data in self.pairs.ranks:
             return [self.pairs.ranks[self.data]]
+        if len(self.data) > _DEEP:
+            self.filled()
         found, end = [], len(self.data)
         while end:
-            found.append(self.last[end])
-            end -= len(self.pairs.token[self.last[end]])
+            found.append(self.last_token(end))
+            end -= len(self.pairs.token[found[-1]])
         return found[::-1]
 
 
