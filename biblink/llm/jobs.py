@@ -6,6 +6,7 @@ are looked up in the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from biblink.llm import (
     byte_pairs,
+    conversation_repair,
     mixing,
     near_duplicates,
     packing,
     quality,
     repeats,
     resharding,
+    sequences,
     token_counts,
     token_store,
     vector_search,
@@ -117,3 +120,20 @@ def byte_pair_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ids = read_table(spark, tables_dir, "documents").select("doc_id", byte_pairs.encoded("text", ranks).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
                       F.sha2(byte_pairs.decoded("ids", ranks), 256).alias("decoded_sha256"))
+
+
+#: SHA-256 of no bytes.
+EMPTY_SHA256 = hashlib.sha256().hexdigest()
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, repair cost and audit of every conversation in ``conversations``, with a digest of its repaired turns.
+
+    The digest is that of ``role:text`` lines.  A conversation without turns is sound and empty.
+    """
+    report, repaired = conversation_repair.repair(turns)
+    digests = sequences.joined_digest(repaired.withColumn("line", F.concat("role", F.lit(":"), "text")), "conv_id", ["position", "step"], "line", "\n")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (conversations.select("conv_id").distinct().join(report, "conv_id", "left").join(digests, "conv_id", "left")
+            .select("conv_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("repaired_sha256")))
