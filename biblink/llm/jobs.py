@@ -18,6 +18,7 @@ from biblink.llm import (
     mixing,
     near_duplicates,
     packing,
+    prefix_trie,
     quality,
     repeats,
     resharding,
@@ -137,3 +138,11 @@ def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFr
     return (conversations.select("conv_id").distinct().join(report, "conv_id", "left").join(digests, "conv_id", "left")
             .select("conv_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts], F.coalesce("audit", F.lit("")).alias("audit"),
                     F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("repaired_sha256")))
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The trie of all conversations, with a digest of the ids that end at each node."""
+    nodes, endings = prefix_trie.prefix_trie(turns, conversations)
+    ids = sequences.joined_digest(endings.withColumn("id", F.col("conv_id").cast("string")), "ending", ["conv_id"], "id", ",")
+    return nodes.join(ids, "ending", "left").select(
+        *nodes.drop("ending").columns, F.coalesce("sha256", F.lit(EMPTY_SHA256)).alias("ends_sha256"))
