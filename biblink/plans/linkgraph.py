@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from biblink.operators.graph import bfs_distances, connected_components, with_component_size
 from biblink.operators.pagerank import PERSIST_EVERY, propagate, scale_to_total
+from biblink.operators.set_similarity import most_similar_sets
+from biblink.operators.store import stored
 from biblink.operators.topk import top_k
 from biblink.session import ensure_checkpoint_dir
 from biblink.sinks.reports import format_lines, write_report_lines
@@ -392,6 +394,36 @@ def top_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_pages(titles, pagerank_fixed_iterations(titles, lines))
 
 
+def related_pages(titles: DataFrame, link_lines: DataFrame, k: int = 10) -> DataFrame:
+    """For every titled page the k pages most often linked to together with it, with their titles.
+
+    The similarity of two pages is the share of sources with a link to both among
+    those with a link to either; ties go to the smaller id.
+    """
+    titled = titles.select(F.col("page_id").alias("id"), "title")
+    sources = link_occurrences(link_lines).select(F.col("dst").alias("id"), F.col("src").alias("element")).distinct()
+    related = most_similar_sets(stored(sources.join(titled.select("id"), "id", "left_semi"), "page-sources"), k)
+    return related.join(titled.toDF("related_id", "related_title"), F.col("other") == F.col("related_id")).select(
+        "id", "rank", "related_id", "related_title", "n_shared", "similarity")
+
+
+RELATED_PAGES_SQL = f"""
+WITH links AS (SELECT DISTINCT src, dst FROM {SQL_OCCURRENCES} WHERE dst IN (SELECT page_id FROM titles)),
+     sizes AS (SELECT dst, count(*) AS n FROM links GROUP BY dst),
+     pairs AS (SELECT a.dst AS id, b.dst AS related_id, count(*) AS n_shared
+               FROM links a JOIN links b ON a.src = b.src AND a.dst <> b.dst GROUP BY ALL),
+     scored AS (SELECT id, related_id, n_shared, n_shared / (s.n + r.n - n_shared) AS similarity
+                FROM pairs JOIN sizes s ON s.dst = id JOIN sizes r ON r.dst = related_id)
+SELECT id, rank, related_id, title AS related_title, n_shared, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, related_id) AS rank FROM scored)
+JOIN titles ON page_id = related_id WHERE rank <= 10
+"""
+
+
+def related_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return related_pages(*_read(spark, tables_dir))
+
+
 def write_top_pages_report(top: DataFrame, path: str) -> None:
     """Write the rows of :func:`top_pages` as ``id<tab>title<tab>rank`` lines, the highest rank first."""
     write_report_lines(format_lines(top, ["id", "title", "rank"]), path, order=[F.desc("rank"), "id"])
