@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
+from biblink.operators.communities import modularity
 from biblink.plans import author_groups as G
+from biblink.plans.collaboration import coauthor_pair_weights
 from biblink.plans.common import read_bibliography
 from biblink.sources.tables import ARTICLES_SCHEMA, INPROCEEDINGS_SCHEMA
 from tests.conftest import data_dir
@@ -62,3 +65,43 @@ def test_long_chains_solo_papers_and_repeated_names(spark):
 
 def test_no_papers(spark):
     assert G.split_homonym_authors(*bibliography(spark, {})).count() == 0
+
+
+def plain_modularity(papers, community: dict[str, str]) -> float:
+    weights = Counter(pair for names in papers for pair in combinations(sorted({n for n in names or [] if n}), 2))
+    total = sum(weights.values())
+    inside = sum(w for (a, b), w in weights.items() if community[a] == community[b])
+    strength = Counter()
+    for (a, b), w in weights.items():
+        strength[community[a]] += w
+        strength[community[b]] += w
+    return inside / total - sum((s / (2 * total)) ** 2 for s in strength.values())
+
+
+def test_communities_of_stored_tables_reach_the_promised_modularity(spark):
+    arts, inps = read_bibliography(spark, data_dir("sf0.001"))
+    rows = G.coauthor_communities(arts, inps).collect()
+    community, groups = {r.author: r.community for r in rows}, defaultdict(list)
+    for r in rows:
+        groups[r.community].append(r.author)
+    assert len(rows) == len(community)
+    assert all(r.community == min(groups[r.community]) and r.community_size == len(groups[r.community]) for r in rows)
+    papers = [r.authors for df in (arts, inps) for r in df.select("authors").collect()]
+    assert {n for names in papers for n in names or [] if n and len(set(names) - {""}) > 1} == set(community)
+    q = plain_modularity(papers, community)
+    assert q >= 0.8
+    pairs = coauthor_pair_weights(arts, inps).toDF("src", "dst", "weight")
+    labels = spark.createDataFrame(list(community.items()), "id string, community string")
+    assert modularity(pairs, labels) == pytest.approx(q)
+
+
+def test_loosely_linked_teams_are_communities(spark):
+    teams = [[f"{t}{i}" for i in range(5)] for t in "ABCDEFGH"]
+    papers = {f"a{t}{i}": team for t, team in enumerate(teams) for i in range(3)}
+    papers |= {f"m{t}": [teams[t][0], teams[t - 1][1]] for t in range(8)} | {"z1": ["Solo"], "z2": None}
+    got = {r.author: (r.community, r.community_size) for r in G.coauthor_communities(*bibliography(spark, papers)).collect()}
+    assert got == {name: (team[0], 5) for team in teams for name in team}
+
+
+def test_no_pairs_no_communities(spark):
+    assert G.coauthor_communities(*bibliography(spark, {"a": ["Solo"]})).count() == 0
