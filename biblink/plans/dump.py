@@ -18,7 +18,7 @@ from biblink.session import ensure_checkpoint_dir
 from biblink.sinks.guards import refuse_input_location, require_unique_key
 from biblink.sources import tables
 from biblink.sources.dump import PAPER_KINDS, dump_papers, parse_records, require_valid, winner_order
-from biblink.sources.linkgraph import number_lines
+from biblink.sources.dump_file import read_dump_file
 
 PAPER_COLUMNS = ("kind", "pub_key", "title", "venue", "year", "authors")
 
@@ -69,34 +69,9 @@ def write_bibliography(papers: DataFrame, articles_path: str, inproceedings_path
 
 
 def read_dump_records(spark: SparkSession, xml_path: str, encoding: str = "UTF-8") -> DataFrame:
-    """The journal and conference records of a whole XML dump file (or folder of files), one row each.
-
-    The text is cut at every `` key="``, so the file is read in parallel blocks
-    and each piece holds the rest of one record and the start of the next tag.
-    That short start joins the following piece by its number; no step orders
-    the text in one task.  ``record_id`` numbers the pieces in file order.  A
-    paper record without a key in double quotes, or one that is never closed,
-    fails the job.
-    """
-    papers = "|".join(PAPER_KINDS)
-    pieces = number_lines(spark, xml_path, separator=' key="').select(
-        F.col("id").alias("record_id"), F.decode(F.col("title").cast("binary"), encoding).alias("body"))
-    # What stands before the cut: an open start tag, with the attributes before the key.
-    opened = pieces.select((F.col("record_id") + 1).alias("record_id"),
-                           F.regexp_extract("body", r"<[A-Za-z_][^<>]*\z", 0).alias("opened"))
-    kind = F.regexp_extract("opened", rf"\A<({papers})(?=\s|\z)", 1)
-    keyless = F.regexp_extract("body", rf"<(?:{papers})(?:\s[^<>]*)?>", 0)
-    rest = F.regexp_extract("body", rf"(?s)\A.*?</(?:{papers})\s*>", 0)
-    problem = (F.when(keyless != "", F.concat(F.lit("dump record without a key: "), keyless))
-               .when((kind != "") & (rest == ""), F.concat(F.lit("dump record is never closed: "),
-                                                           F.substring_index("body", '"', 1))))
-    xml = F.concat("opened", F.lit(' key="'), rest)
-    return (pieces.join(opened, "record_id", "left").fillna("", ["opened"])
-            .withColumn("xml", F.when(problem.isNotNull(), F.raise_error(problem).cast("string"))
-                        .when(kind != "", xml))
-            .where("xml is not null")
-            .select("record_id", F.lit(None).cast("string").alias("dump"),
-                    F.lit(None).cast("timestamp").alias("received_at"), "xml"))
+    """The journal and conference records of a whole XML dump file (or folder of files), one row each."""
+    return read_dump_file(spark, xml_path, PAPER_KINDS, encoding).select(
+        "record_id", F.lit(None).cast("string").alias("dump"), F.lit(None).cast("timestamp").alias("received_at"), "xml")
 
 
 def ingest_bibliography_files(spark: SparkSession, xml_path: str, articles_path: str,
@@ -106,7 +81,10 @@ def ingest_bibliography_files(spark: SparkSession, xml_path: str, articles_path:
     Fails, writing nothing, if a paper record is malformed or lacks its key, or
     if two records share a key.
     """
-    records = require_valid(parse_records(read_dump_records(spark, xml_path, encoding), PAPER_KINDS))
+    records = parse_records(read_dump_records(spark, xml_path, encoding), PAPER_KINDS, extra=("xml",))
+    keyless = F.concat(F.lit("dump record without a key: "), F.substring("xml", 1, 200))
+    records = require_valid(records.withColumn("pub_key", F.when(
+        F.col("well_formed") & F.col("pub_key").isNull(), F.raise_error(keyless).cast("string")).otherwise(F.col("pub_key"))))
     return write_bibliography(records.select("kind", "pub_key", "title", "venue", "year", "mdate", "authors"),
                               articles_path, inproceedings_path)
 

@@ -11,6 +11,7 @@ import os
 import pytest
 
 from biblink.plans import dump
+from biblink.sources.dump_file import RecordCutter
 from biblink.streaming import dump_feed
 
 BIB = "record_id bigint, dump string, received_at timestamp, xml string"
@@ -86,3 +87,39 @@ def test_bad_records_in_a_file_stop_the_load(spark, scratch_dir, bad, message):
     with pytest.raises(Exception, match=message):
         _load(spark, scratch_dir, GOOD.format(1) + bad + GOOD.format(2))
     assert not os.path.exists(os.path.join(scratch_dir, "a")) and not os.path.exists(os.path.join(scratch_dir, "i"))
+
+
+# Well-formed text around and inside records that must not mislead the reader.
+ODD_RECORDS = """
+<!-- <article key="no/1"><title>commented out</title></article> -->
+<article
+  mdate="2020-01-02"
+  key="a/1"><title>key on its own line</title></article><article key='a/2'><title>single quotes</title></article >
+<inproceedings key = "c/1" note="1 > 0 /" ><title>text with key="x" and <![CDATA[</inproceedings> &uuml; <i>]]>!</title></inproceedings>
+<www key="w/1"><title>no paper</title><!-- </article> --></www><article key="a/3"/>
+<articles key="no/2"></articles><?note <article key="no/3"> ?>
+<article key="a/4"><!-- </article> --><title>comment<!-- <i> --> inside</title><?x </article>?></article>
+"""
+ODD_TITLES = {"a/1": "key on its own line", "a/2": "single quotes", "c/1": 'text with key="x" and </inproceedings> &uuml; <i>!', "a/3": "",
+              "a/4": "comment inside"}
+
+
+@pytest.mark.parametrize("split_bytes", [40, 101, 1 << 20])
+def test_any_well_formed_file_loads_however_it_is_split(spark, scratch_dir, split_bytes):
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = _load(spark, scratch_dir, ODD_RECORDS).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert {r.pub_key: r.title for r in got} == ODD_TITLES and len(got) == len(ODD_TITLES)
+
+
+def test_pieces_of_any_size_give_the_same_records():
+    text = f"<!DOCTYPE b [<!ENTITY a '<article>'>]><b>{ODD_RECORDS}</b>"
+    whole = RecordCutter(("article", "inproceedings"))
+    want = list(whole.feed(text, last=True))
+    assert len(want) == len(ODD_TITLES)
+    for size in range(1, 40):
+        cutter = RecordCutter(("article", "inproceedings"))
+        assert [x for i in range(0, len(text), size) for x in cutter.feed(text[i:i + size])] + list(cutter.feed("", last=True)) == want
