@@ -35,6 +35,36 @@ def stored(df: DataFrame, job: str, compression: str = "snappy") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """Stored tables of one job, each removed once the tables made from it are stored.
+
+    Only folders that this object has created are ever removed.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[str, tuple[DataFrame, str]] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_state_dir(df.sparkSession, name)
+        df.write.parquet(path)
+        self._folders[name] = df, path
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def remove(self, *names: str) -> None:
+        """Remove tables that no later step reads; all, if none is named."""
+        for name in names or tuple(self._folders):
+            df, path = self._folders.pop(name)
+            context = df.sparkSession.sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def sized_lists(df: DataFrame, lists: str) -> DataFrame:
+    """Like :func:`sized` for a stored table with lists in one column: their elements are counted."""
+    elements = df.agg(F.count("*") + F.coalesce(F.sum(F.size(lists)), F.lit(0))).first()[0]
+    return F.broadcast(df) if elements <= BROADCAST_ROWS else df
+
+
 def sized(df: DataFrame) -> DataFrame:
     """A stored table of a few columns, marked for a broadcast if its counted rows are few enough.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from biblink.llm.common import fresh_name, stored
+from biblink.llm.common import Steps, fresh_name, sized, sized_lists, stored
 
 #: Longer texts are searched in pieces of so many bytes.
 PIECE = 1 << 22
@@ -173,11 +173,12 @@ def _repeated_starts(rows: pa.Table, length: int, gram: int) -> pa.Table:
                      "is_later": (earlier >= length)[hit]})
 
 
-def find_repeats(texts: DataFrame, length: int = 200, keep_first: bool = True) -> DataFrame:
+def find_repeats(texts: DataFrame, steps: Steps, length: int = 200, keep_first: bool = True) -> DataFrame:
     """``id``, ``start``, ``end``: byte ranges of ``texts`` (``id``, ``text``, ``turn``) that are repeats.
 
     With ``keep_first``, a string's first occurrence (by turn, id and place) is
     not reported.  Ranges may overlap.  Ids are unique; ids and turns are filled.
+    The result reads tables in ``steps``, which may go once it is stored.
     """
     gram = length // 3
 
@@ -191,13 +192,14 @@ def find_repeats(texts: DataFrame, length: int = 200, keep_first: bool = True) -
                 yield pa.record_batch([pa.array(x) for x in (value.view(np.int64), around.view(np.int64), turns, ids, place)],
                                       names=["anchor", "around", "turn", "id", "place"])
 
-    marked = stored(texts.select("id", "text", "turn").mapInArrow(
+    marked = steps.store(texts.select("id", "text", "turn").mapInArrow(
         mark, "anchor bigint, around bigint, turn bigint, id bigint, place bigint"), "anchors")
     again = marked.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    marked = stored(marked.join(again, "anchor"), "repeated-anchors")
+    marked = steps.store(marked.join(sized(steps.store(again, "anchors-found-again")), "anchor"), "repeated-anchors")
+    steps.remove("anchors", "anchors-found-again")
     # Where even the surroundings are equal, so is every string with this anchor.
     kinds = (marked.groupBy("anchor", "around").agg(F.min(F.struct("turn", "id", "place")).alias("first"), F.count("*").alias("n")))
-    kinds = stored(kinds, "anchor-surroundings")
+    kinds = steps.store(kinds, "anchor-surroundings")
     same = marked.join(kinds.where("n > 1").select("anchor", "around", "first"), ["anchor", "around"])
     if keep_first:
         same = same.where(F.struct("turn", "id", "place") != F.col("first"))
@@ -223,7 +225,8 @@ def find_repeats(texts: DataFrame, length: int = 200, keep_first: bool = True) -
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds_of, strict=True)], names=names)
 
     names, kinds_of = ["anchor", "turn", "id", "place", "anchor_at", "passage"], [*[pa.int64()] * 5, pa.binary()]
-    passages = stored(texts.join(places, "id").select("turn", "id", "text", "places").mapInArrow(
+    places = sized_lists(steps.store(places, "passage-places"), "places")
+    passages = steps.store(texts.join(places, "id").select("turn", "id", "text", "places").mapInArrow(
         cut, "anchor bigint, turn bigint, id bigint, place bigint, anchor_at bigint, passage binary"), "passages")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +271,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     docs = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents", compression="zstd")
     turn = F.coalesce(F.col(id_column).cast("bigint"), F.lit(-(1 << 63))) if keep_first else F.lit(0).cast("bigint")
     texts = docs.select(F.col(row).alias("id"), F.col(text_column).alias("text"), turn.alias("turn")).where("text is not null")
-    found = find_repeats(texts, length, keep_first)
+    steps = Steps()
+    found = find_repeats(texts, steps, length, keep_first)
     # Ranges of a document that touch become one, first those of each task, then all.
     earlier = Window.partitionBy("id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     opened = found.distinct().withColumn("new", F.coalesce(F.col("start") > F.max("end").over(earlier), F.lit(True)).cast("int"))
@@ -276,8 +280,9 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     merged = (opened.withColumn("run", F.sum("new").over(run)).groupBy("id", "run")
               .agg(F.greatest(F.min("start"), F.lit(0)).alias("start"), F.max("end").alias("end")))
     removed = stored(merged.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")), "repeats")
+    steps.remove()
     marker = fresh_name(docs.columns, "removed")
-    removed = removed.select(F.col("id").alias(fresh_name([*docs.columns, marker], "id")), F.col("removed").alias(marker))
+    removed = sized_lists(removed, "removed").select(F.col("id").alias(fresh_name([*docs.columns, marker], "id")), F.col("removed").alias(marker))
     data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     size = F.octet_length(data).cast("bigint")
     ranges = F.transform(F.coalesce(F.col(marker), F.array().cast("array<struct<start:bigint,end:bigint>>")),
