@@ -59,12 +59,6 @@ class Steps:
             folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def sized_lists(df: DataFrame, lists: str) -> DataFrame:
-    """Like :func:`sized` for a stored table with lists in one column: their elements are counted."""
-    elements = df.agg(F.count("*") + F.coalesce(F.sum(F.size(lists)), F.lit(0))).first()[0]
-    return F.broadcast(df) if elements <= BROADCAST_ROWS else df
-
-
 def sized(df: DataFrame) -> DataFrame:
     """A stored table of a few columns, marked for a broadcast if its counted rows are few enough.
 

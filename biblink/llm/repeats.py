@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from biblink.llm.common import Steps, fresh_name, sized, sized_lists, stored
+from biblink.llm.common import Steps, fresh_name, stored
 
 #: Longer texts are searched in pieces of so many bytes.
 PIECE = 1 << 22
@@ -152,8 +152,8 @@ def longest_factors(data: np.ndarray, starts: np.ndarray, group: np.ndarray, pos
     return results[0], results[1]
 
 
-def _repeated_starts(rows: pa.Table, length: int, gram: int) -> pa.Table:
-    """Which strings of these passages have an earlier or a later match among passages of their anchor."""
+def _repeated_ranges(rows: pa.Table, length: int, gram: int, keep_first: bool) -> pa.Table:
+    """The bytes of these passages in strings with a match among passages of their anchor (an earlier one with ``keep_first``)."""
     left = rows["anchor_at"].to_numpy()
     passages = [p.as_py() for p in rows["passage"]]
     sizes = np.array([len(p) for p in passages], dtype=np.int64)
@@ -167,10 +167,12 @@ def _repeated_starts(rows: pa.Table, length: int, gram: int) -> pa.Table:
     rank = np.empty(len(sizes), dtype=np.int64)
     rank[np.lexsort((rows["place"].to_numpy(), rows["id"].to_numpy(), rows["turn"].to_numpy()))] = np.arange(len(sizes))
     earlier, later = longest_factors(np.frombuffer(b"".join(passages), np.uint8), begin[row] + offset, group, rank[row], length)
-    hit = np.maximum(earlier, later) >= length
-    start = rows["place"].to_numpy()[row] - left[row] + offset
-    return pa.table({"id": rows["id"].to_numpy()[row][hit], "start": start[hit], "end": start[hit] + length,
-                     "is_later": (earlier >= length)[hit]})
+    hit = np.flatnonzero((earlier if keep_first else np.maximum(earlier, later)) >= length)
+    row, start = row[hit], rows["place"].to_numpy()[row[hit]] - left[row[hit]] + offset[hit]
+    # Strings of a passage that overlap or touch are one range.
+    first = np.flatnonzero(np.diff(row, prepend=-1).astype(bool) | (np.diff(start, prepend=0) > length))
+    last = np.append(first[1:], len(hit)) - 1 if len(first) else first
+    return pa.table({"id": rows["id"].to_numpy()[row[first]], "start": start[first], "end": start[last] + length})
 
 
 def find_repeats(texts: DataFrame, steps: Steps, length: int = 200, keep_first: bool = True) -> DataFrame:
@@ -195,7 +197,7 @@ def find_repeats(texts: DataFrame, steps: Steps, length: int = 200, keep_first:
     marked = steps.store(texts.select("id", "text", "turn").mapInArrow(
         mark, "anchor bigint, around bigint, turn bigint, id bigint, place bigint"), "anchors")
     again = marked.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    marked = steps.store(marked.join(sized(steps.store(again, "anchors-found-again")), "anchor"), "repeated-anchors")
+    marked = steps.store(marked.join(steps.store(again, "anchors-found-again"), "anchor"), "repeated-anchors")
     steps.remove("anchors", "anchors-found-again")
     # Where even the surroundings are equal, so is every string with this anchor.
     kinds = (marked.groupBy("anchor", "around").agg(F.min(F.struct("turn", "id", "place")).alias("first"), F.count("*").alias("n")))
@@ -225,7 +227,6 @@ def find_repeats(texts: DataFrame, steps: Steps, length: int = 200, keep_first:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds_of, strict=True)], names=names)
 
     names, kinds_of = ["anchor", "turn", "id", "place", "anchor_at", "passage"], [*[pa.int64()] * 5, pa.binary()]
-    places = sized_lists(steps.store(places, "passage-places"), "places")
     passages = steps.store(texts.join(places, "id").select("turn", "id", "text", "places").mapInArrow(
         cut, "anchor bigint, turn bigint, id bigint, place bigint, anchor_at bigint, passage binary"), "passages")
 
@@ -238,22 +239,22 @@ def find_repeats(texts: DataFrame, steps: Steps, length: int = 200, keep_first:
                 if a == b:
                     continue
                 if size > BUFFER and anchor[a] != last:
-                    yield from _repeated_starts(pa.Table.from_batches(held), length, gram).to_batches()
+                    yield from _repeated_ranges(pa.Table.from_batches(held), length, gram, keep_first).to_batches()
                     held, size = [], 0
                 held.append(batch.slice(a, b - a))
                 size, last = size + (b - a) * 2 * length, anchor[a]
         if held:
-            yield from _repeated_starts(pa.Table.from_batches(held), length, gram).to_batches()
+            yield from _repeated_ranges(pa.Table.from_batches(held), length, gram, keep_first).to_batches()
 
     compared = (passages.where("passage is not null").repartition("anchor").sortWithinPartitions("anchor")
-                .mapInArrow(compare, "id bigint, start bigint, end bigint, is_later boolean"))
+                .mapInArrow(compare, "id bigint, start bigint, end bigint"))
     # Crowded anchors: one row for each string, matched by its own hash with a partial count in every task.
     strings = passages.where("passage is null").select("anchor", "turn", "id", F.col("place").alias("start")).distinct()
     found = strings.groupBy("anchor").agg(F.min(F.struct("turn", "id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    crowded = strings.join(found, "anchor").select(
-        "id", "start", (F.col("start") + length).alias("end"), (F.struct("turn", "id", "start") != F.col("first")).alias("is_later"))
-    matched = compared.unionByName(crowded)
-    return ranges.unionByName((matched.where("is_later") if keep_first else matched).select("id", "start", "end"))
+    crowded = strings.join(found, "anchor")
+    if keep_first:
+        crowded = crowded.where(F.struct("turn", "id", "start") != F.col("first"))
+    return ranges.unionByName(compared).unionByName(crowded.select("id", "start", (F.col("start") + length).alias("end")))
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True, id_column: str = "doc_id",
@@ -282,7 +283,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     removed = stored(merged.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")), "repeats")
     steps.remove()
     marker = fresh_name(docs.columns, "removed")
-    removed = sized_lists(removed, "removed").select(F.col("id").alias(fresh_name([*docs.columns, marker], "id")), F.col("removed").alias(marker))
+    removed = removed.select(F.col("id").alias(fresh_name([*docs.columns, marker], "id")), F.col("removed").alias(marker))
     data = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     size = F.octet_length(data).cast("bigint")
     ranges = F.transform(F.coalesce(F.col(marker), F.array().cast("array<struct<start:bigint,end:bigint>>")),
