@@ -28,6 +28,7 @@ from biblink.llm import (
     vector_search,
     warc,
 )
+from biblink.llm.common import fresh_name
 from biblink.session import new_state_dir
 from biblink.sources.tables import read_table
 
@@ -50,8 +51,12 @@ def packed_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents repeated towards shares that grow with the square root of each source's size."""
-    return mixing.mix_sources(read_table(spark, tables_dir, "documents"), temperature=0.5, copy_column="copy")
+    """The documents repeated towards shares that grow with the square root of each source's size.
+
+    The last column numbers a document's copies; it is ``copy``, or ``copy_`` if the documents have such a column.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    return mixing.mix_sources(docs, temperature=0.5, copy_column=fresh_name(docs.columns, "copy"))
 
 
 def piece_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,9 +74,12 @@ def judged_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_shards_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that lie hashed over 32 shards, moved to 40 shards of equal size and read back from the shard files."""
+    """Documents that lie hashed over 32 shards, moved to 40 shards of equal size and read back from the shard files.
+
+    Columns ``shard`` and ``slot`` say where a row lies; the documents' own columns of these names are left out.
+    """
     hashed = F.pmod(F.xxhash64("doc_id"), F.lit(32)).cast("int")
-    shards = resharding.write_shards(read_table(spark, tables_dir, "documents"), hashed, new_state_dir(spark, "shards"))
+    shards = resharding.write_shards(read_table(spark, tables_dir, "documents").drop("shard", "slot"), hashed, new_state_dir(spark, "shards"))
     places = resharding.reshard(shards, old_shard=F.col("shard"), old_shards=32, shares=[1.0] * 40, old_slot=F.col("slot"))
     moved = resharding.rewrite_shards(shards, places, new_state_dir(spark, "moved-shards"))
     text = F.coalesce("text", F.lit(""))
