@@ -29,13 +29,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near-duplicates.
 
-    Rows with an equal id are one document; rows without an id are all kept.
+    Where ids are missing or repeated, rows are told apart by a stored number
+    instead, so each is a document of its own and the one with the smallest number stays.
     """
-    extra = near_duplicates(docs).where("component_id < doc_id").select(F.col("doc_id").alias("extra_id"))
-    row = fresh_name(docs.columns, "row")
-    kept = docs.join(extra, docs["doc_id"] == extra["extra_id"], "left_anti")
-    return (kept.withColumn(row, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-            .dropDuplicates(["doc_id", row]).drop(row))
+    name = "doc_id"
+    ids = docs.groupBy("doc_id").agg(F.count("*").alias("n"))
+    if not ids.where("n > 1 or doc_id is null").isEmpty():
+        name = fresh_name(docs.columns, "row")
+        docs = stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-rows")
+    extra = near_duplicates(docs, id_column=name).where("component_id < doc_id").select(F.col("doc_id").alias("extra_id"))
+    kept = docs.join(extra, docs[name] == extra["extra_id"], "left_anti")
+    return kept if name == "doc_id" else kept.drop(name)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
