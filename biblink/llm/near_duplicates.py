@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biblink.llm.common import sized, stored
+from biblink.llm.common import Steps, sized, stored
 from biblink.operators.graph import connected_components
 
 #: Shingles in a larger share of the documents come last in every prefix.
@@ -109,11 +109,12 @@ def _close(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differ <= (100 - percent) * (n + m))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (``src``, ``dst``) whose sets of shingles are similar enough."""
-    pairs = stored(pairs, "pairs")
+def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, job: str) -> DataFrame:
+    """The pairs (``src``, ``dst``) whose sets of shingles are similar enough, stored; the sets are removed again."""
+    steps = Steps()
+    pairs = steps.store(pairs, "pairs")
     ids = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    sets = stored(_per_document(texts.join(sized(stored(ids, "paired-ids")), "id", "left_semi").dropDuplicates(["id"]), size,
+    sets = steps.store(_per_document(texts.join(sized(steps.store(ids, "paired-ids")), "id", "left_semi").dropDuplicates(["id"]), size,
                                 "id bigint, shingles binary", lambda name, s: (name, s.tobytes())), "paired-sets")
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +127,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     a, b = (sets.select(F.col("id").alias(end), F.col("shingles").alias(name)) for end, name in (("src", "a"), ("dst", "b")))
-    return pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b").mapInArrow(similar, "src bigint, dst bigint")
+    links = stored(pairs.join(a, "src").join(b, "dst").select("src", "dst", "a", "b").mapInArrow(similar, "src bigint, dst bigint"), job)
+    steps.remove()
+    return links
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_column: str = "doc_id",
@@ -187,7 +190,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_column
                .join(grouped.where("id = group").drop("group"), F.col("group") == F.col("id")).select("id", "n", "parity", "dst"))
     links = (first.unionByName(between).join(centers, "dst").select(F.struct("n", "parity").alias("a"), "b", F.col("id").alias("src"), "dst")
              .where(_close("a", "b", percent)).select("src", "dst"))
-    links = stored(_verified(links, texts, size, percent), "links-to-centers")
+    links = _verified(links, texts, size, percent, "links-to-centers")
     component = stored(connected_components(grouped.select("id"), links), "components-by-center")
 
     # Expand the groups that share a shingle across components, and only those.
@@ -200,7 +203,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, size: int = 5, id_column
     pairs = (spread.alias("a").join(spread.alias("b"), (F.col("a.shingle") == F.col("b.shingle"))
                                     & (F.col("a.component") < F.col("b.component")) & _close("a", "b", percent))
              .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct())
-    links = links.unionByName(stored(_verified(pairs, texts, size, percent), "links-between-components"))
+    links = links.unionByName(_verified(pairs, texts, size, percent, "links-between-components"))
 
     # Back from sets to documents: every document joins the first one with an equal set.
     named = signed.select("id", "n", "set_key").join(

@@ -90,13 +90,14 @@ def anchors(data: bytes, length: int, gram: int) -> tuple[np.ndarray, np.ndarray
 
 
 def longest_factors(data: np.ndarray, starts: np.ndarray, group: np.ndarray, position: np.ndarray,
-                    length: int) -> tuple[np.ndarray, np.ndarray]:
+                    length: int, whole_only: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """For each suffix of ``data`` at ``starts``: its longest match with an earlier and with a later one.
 
     Suffixes match only within their ``group``; ``position`` says which is
     earlier.  In suffix order, the longest match with an earlier suffix is with
     the nearest smaller position before or after it.  Lengths are exact in
-    steps of 8 bytes, and for the whole ``length``, at which they end.
+    steps of 8 bytes, and for the whole ``length``, at which they end.  With
+    ``whole_only``, shorter matches count as none, which saves measuring them.
     """
     steps, rest = divmod(length, 8)
     padded = np.concatenate([data, np.zeros(8 * steps + 8, dtype=np.uint8)])
@@ -123,11 +124,13 @@ def longest_factors(data: np.ndarray, starts: np.ndarray, group: np.ndarray, pos
     at, owner, place = starts[order], group[order], position[order]
     # Common length of neighbours, from the longest ranks down.
     common = np.zeros(len(order), dtype=np.int64)  # with the suffix before
-    for size in sorted(ranks, reverse=True):
+    if whole_only:
+        common[1:] = (steps + bool(rest)) * (whole[at[1:]] == whole[at[:-1]])
+    for size in sorted(ranks, reverse=True) if not whole_only else ():
         for _ in range(2 if size == max(ranks) else 1):
             here, there = at[1:] + 8 * common[1:], at[:-1] + 8 * common[1:]
             common[1:] += size * ((common[1:] + size <= steps) & (ranks[size][here] == ranks[size][there]))
-    if rest:
+    if rest and not whole_only:
         common[1:] += whole[at[1:]] == whole[at[:-1]]
     common[1:] *= owner[1:] == owner[:-1]
 
@@ -166,7 +169,7 @@ def _repeated_ranges(rows: pa.Table, length: int, gram: int, keep_first: bool) -
     group = anchor[row] * length + left[row] - offset
     rank = np.empty(len(sizes), dtype=np.int64)
     rank[np.lexsort((rows["place"].to_numpy(), rows["id"].to_numpy(), rows["turn"].to_numpy()))] = np.arange(len(sizes))
-    earlier, later = longest_factors(np.frombuffer(b"".join(passages), np.uint8), begin[row] + offset, group, rank[row], length)
+    earlier, later = longest_factors(np.frombuffer(b"".join(passages), np.uint8), begin[row] + offset, group, rank[row], length, whole_only=True)
     hit = np.flatnonzero((earlier if keep_first else np.maximum(earlier, later)) >= length)
     row, start = row[hit], rows["place"].to_numpy()[row[hit]] - left[row[hit]] + offset[hit]
     # Strings of a passage that overlap or touch are one range.
@@ -227,7 +230,7 @@ def find_repeats(texts: DataFrame, steps: Steps, length: int = 200, keep_first:
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds_of, strict=True)], names=names)
 
     names, kinds_of = ["anchor", "turn", "id", "place", "anchor_at", "passage"], [*[pa.int64()] * 5, pa.binary()]
-    passages = steps.store(texts.join(places, "id").select("turn", "id", "text", "places").mapInArrow(
+    passages = steps.store(texts.join(places.hint("merge"), "id").select("turn", "id", "text", "places").mapInArrow(
         cut, "anchor bigint, turn bigint, id bigint, place bigint, anchor_at bigint, passage binary"), "passages")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,5 +296,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, keep_first: bool = True,
     ends = F.concat(F.transform(spans, lambda r: r["start"]), F.array(size))
     pieces = F.zip_with(starts, ends, lambda a, b: F.substring(data, (a + 1).cast("int"), (b - a).cast("int")))
     rest = F.when(F.size(spans) == 0, data).otherwise(F.unhex(F.array_join(F.transform(pieces, lambda p: F.hex(p)), "")))
-    joined = docs.join(removed, docs[row] == removed[removed.columns[0]], "left")
+    joined = docs.join(removed.hint("merge"), docs[row] == removed[removed.columns[0]], "left")
     return joined.select(*[docs[c] for c in docs.columns if c != row], ranges.alias(spans)).withColumn(kept, rest)
