@@ -12,7 +12,7 @@ Layout:
 * ``sources``   - readers for stored tables, dump records and text files.
 * ``sinks``     - guarded writers: new locations only, keyed inserts, report lines.
 * ``operators`` - reusable relational building blocks (authorships, pairs,
-  top-k, iterative graph algorithms, sketches, similarity search).
+  top-k, iterative graph algorithms, similarity search).
 * ``plans``     - the end-to-end jobs, each also exposed as ``<job>(spark, tables_dir)``.
 * ``streaming`` - Structured Streaming jobs over the dump feed.
 """
@@ -24,6 +24,6 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few Python functions that run inside tasks (the Unicode normaliser and
-# the per-partition frequency summary) are shipped with the task itself, so
+# the reader of dump files) are shipped with the task itself, so
 # executors need no copy of this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,6 @@ from biblink.functions.columns import (
     AREA_VENUES,
     UNKNOWN_AREA,
     area_of,
-    clean_authors,
     decade_of,
     four_digit_year,
     nonempty_names,
@@ -18,7 +17,6 @@ __all__ = [
     "AREA_VENUES",
     "UNKNOWN_AREA",
     "area_of",
-    "clean_authors",
     "decade_of",
     "four_digit_year",
     "nonempty_names",

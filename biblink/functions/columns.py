@@ -71,11 +71,6 @@ def nonempty_names(authors: Column | str) -> Column:
     )
 
 
-def clean_authors(authors: Column | str) -> Column:
-    """Loader default for stored author lists: '' names dropped, null becomes []."""
-    return nonempty_names(authors)
-
-
 def team_size(authors: Column | str, distinct: bool = False) -> Column:
     """Number of non-empty names on a paper (repeats counted unless ``distinct``)."""
     names = nonempty_names(authors)

@@ -3,8 +3,8 @@
 * Distinct authors per area and decade: HyperLogLog++ (``approx_count_distinct``),
   so each group keeps a fixed-size sketch instead of its set of names.
 * Team-size quantiles: ``percentile_approx`` (a mergeable quantile summary).
-* Frequent authors and title words: the Misra-Gries summary of
-  :mod:`biblink.operators.sketches`; only per-partition summaries are shuffled.
+* Frequent authors and title words: ``approx_top_k``, a mergeable summary of
+  frequent items, so only one summary per task and group is shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from biblink.functions.columns import area_of, decade_of, team_size, title_words
 from biblink.operators.authorship import authorships
-from biblink.operators.sketches import heavy_hitters
 from biblink.operators.topk import top_k, top_k_per_group
 from biblink.plans.common import all_papers, read_bibliography
 from biblink.sources import tables
@@ -23,8 +22,15 @@ from biblink.sources import tables
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summary: rank error about 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
-# Summary size; counts are within T / (SUMMARY_CAPACITY + 1) of the truth.
-SUMMARY_CAPACITY = 2000
+# Items that a frequency summary tracks; counts are then well within 0.1% of all occurrences.
+SUMMARY_CAPACITY = 10000
+
+
+def frequent_values(df: DataFrame, item: str, k: int, keys: list[str] | None = None, capacity: int = SUMMARY_CAPACITY) -> DataFrame:
+    """``keys..., item, est_count`` for about the 2 ``k`` most frequent values (of each group), from one bounded summary."""
+    found = F.expr(f"approx_top_k(`{item}`, {max(2 * k, 1)}, {max(capacity, 2 * k)})")
+    return (df.groupBy(*(keys or [])).agg(found.alias("found")).select(*(keys or []), F.inline("found"))
+            .withColumnsRenamed({"item": item, "count": "est_count"}).where(F.col(item).isNotNull()))
 
 
 def approx_distinct_authors_by_decade_area(inproceedings: DataFrame) -> DataFrame:
@@ -60,7 +66,7 @@ def approx_top_authors(articles: DataFrame, inproceedings: DataFrame, k: int = 2
                        capacity: int = SUMMARY_CAPACITY) -> DataFrame:
     """The k most frequent author names over both tables, with approximate counts."""
     rows = authorships(all_papers(articles, inproceedings).select("authors"))
-    counts = heavy_hitters(rows, "author", capacity=capacity)
+    counts = frequent_values(rows, "author", k, capacity=capacity)
     return top_k(counts, [F.col("est_count").desc(), F.col("author").asc()], k)
 
 
@@ -73,7 +79,7 @@ def approx_title_word_counts(inproceedings: DataFrame, k: int = 25,
     """Up to k most frequent title words per area, with approximate counts."""
     words = inproceedings.select(area_of("booktitle").alias("area"),
                                  F.explode(title_words("title")).alias("word"))
-    counts = heavy_hitters(words, "word", keys=["area"], capacity=capacity)
+    counts = frequent_values(words, "word", k, ["area"], capacity)
     best = top_k_per_group(counts, ["area"], [F.col("est_count").desc(), F.col("word").asc()], k)
     return best.select("area", "word", "est_count")
 

@@ -54,13 +54,6 @@ def link_occurrences(link_lines: DataFrame) -> DataFrame:
     return parse_lines(link_lines).select("src", F.explode("dsts").alias("dst"))
 
 
-def sources(link_lines: DataFrame) -> DataFrame:
-    """Every source id with its number of lines and of target occurrences."""
-    return parse_lines(link_lines).groupBy("src").agg(
-        F.count(F.lit(1)).cast("int").alias("n_lines"),
-        F.sum(F.size("dsts")).cast("bigint").alias("out_degree"))
-
-
 def merged_adjacency(link_lines: DataFrame) -> DataFrame:
     """One row per source: ``src, dsts, n_lines``; the lines of a source concatenated in line order."""
     per_line = parse_lines(link_lines)

@@ -74,15 +74,13 @@ def test_top_authors_heavy_hitters(spark, folder):
     _check_heavy(got, truth, sum(truth.values()), 20)
 
 
-def test_heavy_hitters_small_capacity_bound(spark):
+def test_a_small_summary_keeps_the_frequent_values(spark):
     # Made-up item stream with a skewed head and a long tail.
-    rows = [("hot",)] * 3000 + [("warm",)] * 1000 + [(f"t{i}",) for i in range(6000)]
+    rows = [("hot",)] * 3000 + [("warm",)] * 1000 + [(f"t{i}",) for i in range(6000)] + [(None,)] * 50
     df = spark.createDataFrame(rows, "item string").repartition(7)
-    from biblink.operators.sketches import heavy_hitters
-    got = {r.item: r.est_count for r in heavy_hitters(df, "item", capacity=50).collect()}
-    bound = len(rows) / 51
-    assert 3000 - bound <= got["hot"] <= 3000
-    assert 1000 - bound <= got["warm"] <= 1000
+    got = {r.item: r.est_count for r in A.frequent_values(df, "item", 2, capacity=100).collect()}
+    assert abs(got["hot"] - 3000) <= 400 and abs(got["warm"] - 1000) <= 400
+    assert A.frequent_values(df.limit(0), "item", 2).count() == 0
 
 
 @pytest.mark.parametrize("folder", FOLDERS)

@@ -15,11 +15,13 @@ SCRIPT = textwrap.dedent("""
     sys.path.insert(0, {repo!r})  # the driver alone sees the package
     from biblink.session import build_session
     from biblink.functions.text import nfkc
-    from biblink.operators.sketches import heavy_hitters
+    from biblink.sources.dump_file import read_dump_file
     spark = build_session("local[2]", shuffle_partitions=2)
     df = spark.createDataFrame([("ﬁle",), ("Ａ",), ("Ａ",)], "t string")
     print(sorted(r.n for r in df.select(nfkc("t").alias("n")).collect()))
-    print(sorted((r.t, r.est_count) for r in heavy_hitters(df, "t", capacity=10).collect()))
+    with open("dump.xml", "w") as file:
+        file.write("<b><article key='a/1'/><www/></b>")
+    print([r.xml for r in read_dump_file(spark, "dump.xml", ("article",)).collect()])
     spark.stop()
 """)
 
@@ -32,4 +34,4 @@ def test_task_functions_run_where_the_package_is_not_installed():
     assert out.returncode == 0, out.stderr[-3000:]
     lines = out.stdout.strip().splitlines()
     assert lines[-2] == str(["A", "A", "file"])
-    assert lines[-1] == str(sorted([("Ａ", 2), ("ﬁle", 1)]))
+    assert lines[-1] == str(["<article key='a/1'/>"])
