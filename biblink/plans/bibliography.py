@@ -8,7 +8,7 @@ map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblink.functions.columns import (
@@ -547,6 +547,11 @@ def duplicate_titles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return duplicate_titles(*read_bibliography(spark, tables_dir))
 
 
+def name_norm(name: Column) -> Column:
+    """A name in NFKC form and lower case, white space collapsed, without a final homonym number."""
+    return F.regexp_replace(F.lower(collapse_white_space(nfkc(name))), r" [0-9]{4}\z", "")
+
+
 def author_name_variants(articles: DataFrame, inproceedings: DataFrame) -> DataFrame:
     """Raw author names that normalise to the same name (case, spacing, homonym number).
 
@@ -555,9 +560,7 @@ def author_name_variants(articles: DataFrame, inproceedings: DataFrame) -> DataF
     """
     rows = authorships(all_papers(articles, inproceedings).select("authors"))
     per_name = rows.groupBy("author").agg(F.count(F.lit(1)).alias("n"))
-    norm = F.lower(collapse_white_space(nfkc(F.col("author"))))
-    norm = F.regexp_replace(norm, r" [0-9]{4}\z", "")
-    grouped = per_name.withColumn("norm_name", norm).groupBy("norm_name").agg(
+    grouped = per_name.withColumn("norm_name", name_norm(F.col("author"))).groupBy("norm_name").agg(
         F.array_sort(F.collect_list("author")).alias("variants"),
         F.sum("n").alias("n_occurrences"))
     return (grouped.select("norm_name", "variants", F.size("variants").cast("int").alias("n_variants"),
