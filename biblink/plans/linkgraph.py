@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from biblink.operators.graph import bfs_distances, connected_components, with_component_size
 from biblink.operators.pagerank import PERSIST_EVERY, propagate, scale_to_total
+from biblink.operators.rank_updates import update_ranks
 from biblink.operators.set_similarity import most_similar_sets
 from biblink.operators.store import stored
 from biblink.operators.topk import top_k
 from biblink.session import ensure_checkpoint_dir
+from biblink.sinks.guards import write_new_table
 from biblink.sinks.reports import format_lines, write_report_lines
 from biblink.sources import tables
 from biblink.sources.linkgraph import (
@@ -376,6 +378,41 @@ def pagerank_until_converged_job(spark: SparkSession, tables_dir: str) -> DataFr
     return pagerank_until_converged(*_read(spark, tables_dir))
 
 
+def write_page_ranks(titles: DataFrame, link_lines: DataFrame, path: str, damping: float = DAMPING,
+                     tolerance: float = 1e-9) -> DataFrame:
+    """Rank all pages until the ranks stand still and write ``id, rank, raw_rank`` to a new location.
+
+    ``rank`` sums to 100; ``raw_rank`` is the rank before scaling, from which
+    :func:`update_page_ranks` goes on.
+    """
+    n = titles.count()
+    pages = titles.select(F.col("page_id").alias("id"))
+    ranks = propagate(rank_edges(link_lines), pages.select("id", F.lit(100.0 * (1.0 - damping) / max(n, 1)).alias("t")),
+                      pages.select("id", F.lit(100.0 / max(n, 1)).alias("rank")), damping, tolerance=tolerance)[0]
+    return _write_ranks(ranks, path)
+
+
+def _write_ranks(ranks: DataFrame, path: str) -> DataFrame:
+    scaled = scale_to_total(ranks, 100.0).withColumnRenamed("rank", "scaled")
+    write_new_table(ranks.join(scaled, "id").select("id", F.col("scaled").alias("rank"), F.col("rank").alias("raw_rank")), path)
+    return ranks.sparkSession.read.schema("id bigint, rank double, raw_rank double").parquet(path)
+
+
+def update_page_ranks(titles: DataFrame, old_lines: DataFrame, new_lines: DataFrame, ranks: DataFrame, path: str,
+                      damping: float = DAMPING) -> DataFrame:
+    """Ranks of a new edition of the links file, from the stored ranks of the old one and the links that differ.
+
+    ``ranks`` is what :func:`write_page_ranks` or an earlier update wrote; the
+    titles are those of both editions.  The new ranks go to the new location
+    ``path``.  Returns ``id, old_rank, new_rank``, null where a page has no rank.
+    A malformed line of either edition fails the job.
+    """
+    pages = titles.select(F.col("page_id").alias("id"))
+    old, new = (stored(rank_edges(lines), "edition-links") for lines in (old_lines, new_lines))
+    updated = _write_ranks(update_ranks(ranks.select("id", F.col("raw_rank").alias("rank")), old, new, pages, damping), path)
+    return (ranks.select("id", F.col("rank").alias("old_rank")).join(updated.select("id", F.col("rank").alias("new_rank")), "id", "full"))
+
+
 def top_pages(titles: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
     """The k highest-ranked titled pages (ties by id); untitled ids are left out."""
     titled = ranks.join(titles.select(F.col("page_id").alias("id"), "title"), "id")
