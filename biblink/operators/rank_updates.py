@@ -55,6 +55,9 @@ def update_ranks(ranks: DataFrame, old: DataFrame, new: DataFrame, pages: DataFr
     due = (kept_changes.unionByName(gone).join(ranks.select(F.col("id").alias("src"), "rank"), "src")
            .groupBy(F.col("dst").alias("id")).agg(F.sum(damping * F.col("change") * F.col("rank")).alias("residual")))
     state = stored(fed.join(ranks.select("id", "rank"), "id", "left").join(due, "id", "left").na.fill(0.0, ["rank", "residual"]), "rank-residuals")
+    # Each page also has a row of its own without a weight, so that a join with the links keeps what it has taken in.
+    links = stored(edges.unionByName(fed.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("weight"))), "links-and-pages")
+    own = F.col("weight").isNull()
     large = F.abs("residual") > precision * F.abs(F.col("rank") + F.col("residual"))
     while True:
         # What each page has taken in this round, and what has just arrived there.
@@ -62,10 +65,10 @@ def update_ranks(ranks: DataFrame, old: DataFrame, new: DataFrame, pages: DataFr
         if flow.isEmpty():
             return state.select("id", "rank")
         for _ in range(HOPS):
-            passed = (edges.join(flow.withColumnRenamed("id", "src"), "src")
-                      .select(F.col("dst").alias("id"), F.lit(0.0).alias("taken"), (damping * F.col("weight") * F.col("arrived")).alias("arrived")))
-            flow = (flow.select("id", (F.col("taken") + F.col("arrived")).alias("taken"), F.lit(0.0).alias("arrived"))
-                    .unionByName(passed).groupBy("id").agg(F.sum("taken").alias("taken"), F.sum("arrived").alias("arrived")))
+            flow = (links.join(flow.withColumnRenamed("id", "src"), "src").select(
+                F.col("dst").alias("id"), F.when(own, F.col("taken") + F.col("arrived")).otherwise(0.0).alias("taken"),
+                F.when(own, 0.0).otherwise(damping * F.col("weight") * F.col("arrived")).alias("arrived"))
+                .groupBy("id").agg(F.sum("taken").alias("taken"), F.sum("arrived").alias("arrived")))
         state = stored(state.join(flow, "id", "left").select(
             "id", (F.col("rank") + F.coalesce("taken", F.lit(0.0))).alias("rank"),
             (F.when(large, 0.0).otherwise(F.col("residual")) + F.coalesce("arrived", F.lit(0.0))).alias("residual")), "rank-residuals")
