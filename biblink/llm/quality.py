@@ -12,8 +12,8 @@ from biblink.llm.common import WORD_GAP, let, stored
 
 #: Words in a window whose repetition counts; a power of two.
 WINDOW = 8
-#: A host whose estimated failure rate is below this is trusted.
-TRUSTED_RATE = 0.05
+#: A host is trusted when its estimated failure rate is below this share of the corpus's.
+TRUSTED_SHARE = 0.5
 
 def _words(text: Column) -> Column:
     return F.filter(F.split(text, WORD_GAP), lambda w: w != "")
@@ -80,7 +80,7 @@ def measure_documents(docs: DataFrame, into: str = "rules", text_column: str = "
 
 
 def host_rates(judged: DataFrame, host: Column, failed: Column) -> DataFrame:
-    """``host`` and ``rate``, its share of failed documents drawn towards the corpus's.
+    """``host``, ``rate``, its share of failed documents drawn towards the corpus's, and ``corpus_rate``.
 
     The prior is a beta distribution fitted to the hosts by moments: the less
     hosts differ beyond chance, the more weight it has, so a host of few
@@ -99,7 +99,8 @@ def host_rates(judged: DataFrame, host: Column, failed: Column) -> DataFrame:
         between = found["spread"] - n * mean * mean - (found["hosts"] - 1) * mean * (1 - mean)
         share = between / ((n - found["squares"] / n) * mean * (1 - mean))
     weight = 1 / min(max(share, 1e-6), 0.5) - 1
-    return hosts.select("host", ((F.col("fails") + F.lit(weight * mean)) / (F.col("n") + F.lit(weight))).alias("rate"))
+    return hosts.select("host", ((F.col("fails") + F.lit(weight * mean)) / (F.col("n") + F.lit(weight))).alias("rate"),
+                        F.lit(mean).alias("corpus_rate"))
 
 
 def judge_documents(measured: DataFrame, rules: str = "rules", host_column: str = "source") -> DataFrame:
@@ -110,7 +111,7 @@ def judge_documents(measured: DataFrame, rules: str = "rules", host_column: str
     they have a symbol for every 10 words, when over 30 % of the lines are
     repeats, or when words have under 2.5 or over 15 characters on average.
     Failures of either kind are counted by host.  A host whose estimated rate
-    is under ``TRUSTED_RATE`` is trusted: there a breach alone is let pass;
+    is under ``TRUSTED_SHARE`` of the corpus's is trusted: there a breach alone is let pass;
     elsewhere it rejects the document.  A document without a breach is kept.
 
     A null text is an empty one and fails; documents with a null host share a
@@ -125,6 +126,6 @@ def judge_documents(measured: DataFrame, rules: str = "rules", host_column: str
     rates = stored(host_rates(measured, host, base_failed | breach), "host-rates")
     # The rates have been written, so their true size decides between a broadcast and a shuffled join.
     judged = measured.join(rates, host.eqNullSafe(rates["host"]), "left")
-    kept = ~base_failed & (~breach | (rates["rate"] < TRUSTED_RATE))
+    kept = ~base_failed & (~breach | (rates["rate"] < TRUSTED_SHARE * rates["corpus_rate"]))
     added = r.withField("base_failed", base_failed).withField("kept", kept)
     return judged.select(*[measured[c] for c in measured.columns if c != rules], added.alias(rules))
