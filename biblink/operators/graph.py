@@ -98,26 +98,26 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     """Triangles through each node of an undirected simple graph (``u < v`` rows).
 
     Edges are oriented from the endpoint of lower (degree, id) to the higher
-    one, which bounds every node's out-degree by O(sqrt(m)).  Each triangle is
-    then found exactly once as a 2-path x->y->z closed by x->z, using two
-    joins; no node's neighbour list is ever gathered.  Returns ``id,
-    n_neighbors, n_triangles`` for nodes with at least one edge.
+    one, which bounds every node's out-degree by O(sqrt(m)), so its list of
+    targets stays short however many neighbours it has.  Each node asks every
+    target which of the later targets it also points to; every triangle is found
+    exactly once, at its lowest node.  ``edges`` is read several times.  Returns
+    ``id, n_neighbors, n_triangles`` for nodes with at least one edge.
     """
-    both = edges.select(F.col("u").alias("id"), F.col("v").alias("o")).unionByName(
-        edges.select(F.col("v").alias("id"), F.col("u").alias("o")))
-    deg = both.groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
-    du = deg.select(F.col("id").alias("u"), F.col("deg").alias("du"))
-    dv = deg.select(F.col("id").alias("v"), F.col("deg").alias("dv"))
-    ranked = edges.join(du, "u").join(dv, "v")
-    u_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
-    oriented = ranked.select(F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("x"),
-                             F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("y"))
-    first = oriented.select(F.col("x").alias("a"), F.col("y").alias("b"))
-    second = oriented.select(F.col("x").alias("b"), F.col("y").alias("c"))
-    closing = oriented.select(F.col("x").alias("a"), F.col("y").alias("c"))
-    triangles = first.join(second, "b").join(closing, ["a", "c"], "left_semi")
-    per_node = (triangles.select(F.explode(F.array("a", "b", "c")).alias("id"))
-                .groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles")))
+    deg = edges.select(F.explode(F.array("u", "v")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("deg"))
+    deg = stored(deg, "node-degrees")
+    u_end, v_end = (F.struct(F.col(f"d{end}").alias("deg"), F.col(end).alias("id")) for end in ("u", "v"))
+    ranked = edges.join(deg.toDF("u", "du"), "u").join(deg.toDF("v", "dv"), "v")
+    oriented = ranked.select(F.least(u_end, v_end)["id"].alias("x"), F.greatest(u_end, v_end).alias("y"))
+    lists = oriented.repartition("x").groupBy("x").agg(F.transform(F.array_sort(F.collect_list("y")), lambda y: y["id"]).alias("ys"))
+    lists = stored(lists, "higher-neighbours")
+    asked = (lists.select("x", "ys", F.posexplode("ys").alias("place", "y"))
+             .select("x", "y", F.slice("ys", F.col("place") + 2, F.size("ys")).alias("later")).where(F.size("later") > 0))
+    closed = (asked.join(lists.toDF("y", "known"), "y").select("x", "y", F.array_intersect("later", "known").alias("zs"))
+              .where(F.size("zs") > 0))
+    corners = F.concat(F.array(F.struct(F.col("x").alias("id"), F.size("zs").alias("n")), F.struct(F.col("y").alias("id"), F.size("zs").alias("n"))),
+                       F.transform("zs", lambda z: F.struct(z.alias("id"), F.lit(1).alias("n"))))
+    per_node = closed.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("n_triangles"))
     return (deg.join(per_node, "id", "left")
             .select("id", F.col("deg").alias("n_neighbors"),
                     F.coalesce("n_triangles", F.lit(0)).cast("bigint").alias("n_triangles")))
