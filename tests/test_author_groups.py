@@ -7,7 +7,9 @@ from itertools import combinations
 
 import pytest
 
+from biblink.operators import cores
 from biblink.operators.communities import modularity
+from biblink.operators.store import stored
 from biblink.plans import author_groups as G
 from biblink.plans.collaboration import coauthor_pair_weights
 from biblink.plans.common import read_bibliography
@@ -105,3 +107,20 @@ def test_loosely_linked_teams_are_communities(spark):
 
 def test_no_pairs_no_communities(spark):
     assert G.coauthor_communities(*bibliography(spark, {"a": ["Solo"]})).count() == 0
+
+
+def test_core_numbers_follow_only_nodes_that_change(spark, monkeypatch):
+    told = []
+
+    def counted(df, job):
+        table = stored(df, job)
+        if job == "core-news":
+            told.append(table.count())
+        return table
+
+    monkeypatch.setattr(cores, "stored", counted)
+    group, path = [(a, b) for a in range(20) for b in range(a + 1, 20)], [(i, i + 1) for i in range(100, 111)]
+    found = cores.core_numbers(spark.createDataFrame(group + path, "src bigint, dst bigint"))
+    assert {r.id: r.core for r in found.collect()} == dict.fromkeys(range(20), 19) | dict.fromkeys(range(100, 112), 1)
+    # Every node hears of its neighbours once; then the path gives way from its ends, two nodes at a time.
+    assert told[0] == 32 and len(told) > 3 and max(told[1:]) <= 4
