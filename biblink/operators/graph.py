@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,22 +76,24 @@ def bfs_distances(edges: DataFrame, start: DataFrame, directed: bool = True) ->
     """Fewest hops from the ``start`` ids (column ``id``) to every reachable node.
 
     ``edges`` has ``src`` and ``dst``; with ``directed=False`` links are
-    followed both ways.  Each round expands the frontier with one join and
-    removes already reached nodes with an anti join.  Returns ``id, dist``.
+    followed both ways.  The links stay partitioned by source, so a round moves
+    only the newest nodes to meet them, and writes only the nodes that it
+    reaches first.  Returns ``id, dist``.
     """
-    e = edges.select("src", "dst")
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
     if not directed:
         e = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    e = stored(e.filter(F.col("src") != F.col("dst")).distinct(), "hop-edges")
-    frontier = stored(start.select("id").distinct(), "hop-frontier")
-    reached = frontier.withColumn("dist", F.lit(0))
+    e = e.repartition(parts, "src").distinct().sortWithinPartitions("src").persist(StorageLevel.MEMORY_AND_DISK)
+    frontier = stored(start.select("id").distinct().withColumn("dist", F.lit(0)), "hop-distances")
+    reached = frontier
     for d in count(1):
-        nxt = stored(frontier.join(e, frontier["id"] == e["src"]).select(F.col("dst").alias("id"))
-                     .distinct().join(reached, "id", "left_anti"), "hop-frontier")
-        if nxt.isEmpty():
+        met = e.join(frontier.select(F.col("id").alias("src")), "src").select(F.col("dst").alias("id")).distinct()
+        frontier = stored(met.join(reached.select("id"), "id", "left_anti").withColumn("dist", F.lit(d)), "hop-distances")
+        if frontier.isEmpty():
             break
-        reached = stored(reached.unionByName(nxt.withColumn("dist", F.lit(d))), "hop-distances")
-        frontier = nxt
+        reached = reached.unionByName(frontier)
+    e.unpersist()
     return reached
 
 

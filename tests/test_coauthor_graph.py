@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from biblink.operators import graph
 from biblink.operators.graph import triangle_counts
+from biblink.operators.store import stored
 from biblink.plans.collaboration import numbered_pairs
 from biblink.sources.tables import ARTICLES_SCHEMA, INPROCEEDINGS_SCHEMA
 
@@ -24,3 +26,18 @@ def test_triangles_of_a_hub_are_found_without_pairing_its_neighbours(spark):
     edges = spark.createDataFrame([(0, i) for i in range(1, 301)] + [(1, 2)], "u bigint, v bigint")
     got = {r.id: (r.n_neighbors, r.n_triangles) for r in triangle_counts(edges).collect()}
     assert got == {0: (300, 1), 1: (2, 1), 2: (2, 1)} | {i: (1, 0) for i in range(3, 301)}
+
+
+def test_hop_search_writes_each_node_once(spark, monkeypatch):
+    rows = []
+
+    def counted(df, job):
+        table = stored(df, job)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(graph, "stored", counted)
+    path = spark.createDataFrame([(i, i + 1) for i in range(6)] + [(3, 3), (0, 1), (8, 9)], "src bigint, dst bigint")
+    found = graph.bfs_distances(path, spark.createDataFrame([(2,)], "id bigint"), directed=False)
+    assert {r.id: r.dist for r in found.collect()} == {i: abs(i - 2) for i in range(7)}
+    assert sum(rows) == 7
