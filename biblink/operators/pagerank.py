@@ -26,6 +26,9 @@ _ROUND_DIR = "round-{:05d}"
 # Fixed-round runs write their ranks every this many rounds (and after the last); 1 repeats none after a stop.
 PERSIST_EVERY = 1
 
+#: Edges that one partition holds in a large graph.
+EDGES_IN_PARTITION = 4_000_000
+
 _ROUND_RE = re.compile(r"round-(\d{5})$")
 
 
@@ -49,6 +52,11 @@ def completed_rounds(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(done)
 
 
+def edge_partitions(spark: SparkSession, n_edges: int) -> int:
+    """As few partitions as keep every core busy and hold at most ``EDGES_IN_PARTITION`` edges each."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_edges // EDGES_IN_PARTITION))
+
+
 def hot_sources(edges: DataFrame, parts: int, min_share: int = 10000) -> DataFrame:
     """``src, buckets`` for sources with more edges than an even share of one partition.
 
@@ -114,7 +122,6 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
             return ranks.select("id", "rank"), k
     else:
         ranks = start.select("id", F.col("rank").cast("double").alias("rank"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # The weighted edges are hash-partitioned on (src, salt) and persisted, which
     # keeps that partitioning visible to the planner (a checkpoint would hide
     # it): each round shuffles only the rank vector to meet them, never the
@@ -125,16 +132,16 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     e = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
          .withColumn("weight", F.col("weight") * F.lit(float(damping)))
          .persist(StorageLevel.MEMORY_AND_DISK))
+    # Large partitions: shares of one target are summed within each before they are shuffled.
+    parts = edge_partitions(spark, e.count())
     hot = hot_sources(e, parts, hot_share)
     split = not hot.isEmpty()
     if split:
         w = (e.join(F.broadcast(hot), "src", "left")
              .select("src", _salt_of(F.col("dst"), F.col("buckets")).alias("salt"), "dst", "weight")
-             .repartition(parts, "src", "salt"))
+             .repartition(parts, "src", "salt").sortWithinPartitions("src", "salt"))
     else:
-        # No hot source: partitioning on src alone lets a round whose ranks come
-        # straight from the previous round's grouped sum on id join without a shuffle.
-        w = e.select("src", "dst", "weight").repartition(parts, "src")
+        w = e.select("src", "dst", "weight").repartition(parts, "src").sortWithinPartitions("src")
     w = w.persist(StorageLevel.MEMORY_AND_DISK)
     tele = (teleport.groupBy("id").agg(F.sum("t").alias("rank"))
             .repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK))
@@ -150,10 +157,11 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
     while k < limit:
         if split:
             salted = ranks.join(F.broadcast(hot.withColumnRenamed("src", "id")), "id", "left").select(
-                "id", "rank", F.explode(_salts(F.col("buckets"))).alias("salt"))
+                "id", "rank", F.explode(_salts(F.col("buckets"))).alias("salt")).repartition(parts, "id", "salt")
             joined = w.join(salted, (w["src"] == salted["id"]) & (w["salt"] == salted["salt"]))
         else:
-            joined = w.join(ranks, w["src"] == ranks["id"])
+            dealt = ranks.repartition(parts, "id")
+            joined = w.join(dealt, w["src"] == dealt["id"])
         contrib = joined.select(F.col("dst").alias("id"), (F.col("weight") * F.col("rank")).alias("rank"))
         nxt = contrib.unionByName(tele).groupBy("id").agg(F.sum("rank").alias("rank"))
         k += 1

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from biblink.operators import graph
 from biblink.operators.graph import triangle_counts
+from biblink.operators.pagerank import propagate
 from biblink.operators.store import stored
 from biblink.plans.collaboration import numbered_pairs
 from biblink.sources.tables import ARTICLES_SCHEMA, INPROCEEDINGS_SCHEMA
@@ -41,3 +44,25 @@ def test_hop_search_writes_each_node_once(spark, monkeypatch):
     found = graph.bfs_distances(path, spark.createDataFrame([(2,)], "id bigint"), directed=False)
     assert {r.id: r.dist for r in found.collect()} == {i: abs(i - 2) for i in range(7)}
     assert sum(rows) == 7
+
+
+def test_ranks_keep_edges_in_few_large_partitions(spark, monkeypatch):
+    frame = type(spark.range(1))
+    kept, persist = [], frame.persist
+
+    def counted(df, *level):
+        if set(df.columns) >= {"src", "dst", "weight"}:
+            kept.append(df.rdd.getNumPartitions())
+        return persist(df, *level)
+
+    monkeypatch.setattr(frame, "persist", counted)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        edges = spark.createDataFrame([(1, 2, 1.0), (2, 1, 0.5), (2, 3, 0.5)], "src bigint, dst bigint, weight double")
+        ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+        ranks, _ = propagate(edges, ids.select("id", F.lit(0.5).alias("t")), ids.select("id", F.lit(1.0).alias("rank")), 0.5, rounds=1)
+        assert {r.id: r.rank for r in ranks.collect()} == {1: 0.75, 2: 1.0, 3: 0.75}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert kept[-1] == spark.sparkContext.defaultParallelism < 40
