@@ -271,3 +271,13 @@ def test_set_area_by_key(spark, bib):
     assert (got["conf/vldb/A1"].title, got["conf/vldb/A1"].year) == ("Stale", "2000")
     assert got["conf/x/C1"].booktitle == "ICML"
     assert art.count() == 2
+
+
+def test_merged_papers_are_written_only_with_unique_keys(spark, tmp_path):
+    rows = [("article", "a", "t", "v", "1999", ["x"], "stored"), ("inproceedings", "a", "t", "v", "1999", ["x"], "stored")]
+    merged = "kind string, pub_key string, title string, venue string, year string, authors array<string>, origin string"
+    dump.write_merged_collections(spark.createDataFrame(rows, merged), str(tmp_path / "a1"), str(tmp_path / "i1"))
+    assert spark.read.parquet(str(tmp_path / "a1")).count() == spark.read.parquet(str(tmp_path / "i1")).count() == 1
+    with pytest.raises(ValueError, match="occurs twice in merged collections: article/a"):
+        dump.write_merged_collections(spark.createDataFrame(rows + rows[:1], merged), str(tmp_path / "a2"), str(tmp_path / "i2"))
+    assert not (tmp_path / "a2").exists()

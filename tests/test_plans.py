@@ -47,3 +47,12 @@ def test_area_filter_reaches_the_scan(spark, folder):
     plan = _plan(df)
     assert "PushedFilters: [In(booktitle" in plan or "PushedFilters: [IsNotNull(booktitle), In(booktitle" in plan
     assert "ReadSchema: struct<booktitle:string,authors:array<string>>" in plan
+
+
+def test_report_degrees_move_each_byline_once(spark):
+    """Both ends of a pair are counted where the byline arrives; a repeated name pairs with itself."""
+    columns = "pub_key string, title string, {} string, year string, authors array<string>"
+    arts = spark.createDataFrame([("p", "", "", "1999", ["x", "y", "x", ""]), ("q", "", "", "1998", ["y", "x"])], columns.format("journal"))
+    degrees = collaboration._report_degrees(arts, spark.createDataFrame([], columns.format("booktitle")))
+    assert degrees._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in degrees.collect()} == {(1990, "x", 4), (1990, "y", 2)}
