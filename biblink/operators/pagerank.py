@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ _ROUND_DIR = "round-{:05d}"
 PERSIST_EVERY = 1
 
 #: Edges that one partition holds in a large graph.
-EDGES_IN_PARTITION = 4_000_000
+EDGES_IN_PARTITION = 10_000_000
 
 _ROUND_RE = re.compile(r"round-(\d{5})$")
 
@@ -89,6 +90,36 @@ def _salts(buckets):
         F.sequence(F.lit(0), buckets - 1))
 
 
+def dealt_by_source(edges: DataFrame, parts: int, hot_share: int = 10000) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``edges`` dealt out by ``src`` to ``parts`` partitions and kept there, and a function that joins values to them.
+
+    The function takes one row per ``id`` and shuffles only these rows, never the
+    edges.  Persisted edges keep their partitioning visible to the planner (a
+    checkpoint would hide it).  A source with more edges than an even share of one
+    partition is split over several salt buckets by target, and its row is copied to
+    each bucket, so no task holds a hot source's edges alone.  Lost blocks
+    are rebuilt from their lineage.
+    """
+    hot = hot_sources(edges, parts, hot_share)
+    split = not hot.isEmpty()
+    if split:
+        kept = (edges.join(F.broadcast(hot), "src", "left").withColumn("salt", _salt_of(F.col("dst"), F.col("buckets"))).drop("buckets")
+                .repartition(parts, "src", "salt").sortWithinPartitions("src", "salt"))
+    else:
+        kept = edges.repartition(parts, "src").sortWithinPartitions("src")
+    kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def joined(values: DataFrame) -> DataFrame:
+        if not split:
+            dealt = values.repartition(parts, "id")
+            return kept.join(dealt, kept["src"] == dealt["id"])
+        salted = values.join(F.broadcast(hot.withColumnRenamed("src", "id")), "id", "left").select(
+            *values.columns, F.explode(_salts(F.col("buckets"))).alias("salt")).repartition(parts, "id", "salt")
+        return kept.join(salted, (kept["src"] == salted["id"]) & (kept["salt"] == salted["salt"]))
+
+    return kept, joined
+
+
 def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping: float,
               rounds: int | None = None, tolerance: float | None = None, max_rounds: int = 500,
               state_dir: str | None = None, persist_every: int = 1,
@@ -122,27 +153,12 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
             return ranks.select("id", "rank"), k
     else:
         ranks = start.select("id", F.col("rank").cast("double").alias("rank"))
-    # The weighted edges are hash-partitioned on (src, salt) and persisted, which
-    # keeps that partitioning visible to the planner (a checkpoint would hide
-    # it): each round shuffles only the rank vector to meet them, never the
-    # edges.  A source with more edges than an even share of one partition is
-    # split over several salt buckets by target, and its rank is copied to
-    # each bucket, so no task holds a hot source's edges alone.  Lost blocks
-    # are rebuilt from their short lineage (scan, parse, aggregates).
     e = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
          .withColumn("weight", F.col("weight") * F.lit(float(damping)))
          .persist(StorageLevel.MEMORY_AND_DISK))
     # Large partitions: shares of one target are summed within each before they are shuffled.
     parts = edge_partitions(spark, e.count())
-    hot = hot_sources(e, parts, hot_share)
-    split = not hot.isEmpty()
-    if split:
-        w = (e.join(F.broadcast(hot), "src", "left")
-             .select("src", _salt_of(F.col("dst"), F.col("buckets")).alias("salt"), "dst", "weight")
-             .repartition(parts, "src", "salt").sortWithinPartitions("src", "salt"))
-    else:
-        w = e.select("src", "dst", "weight").repartition(parts, "src").sortWithinPartitions("src")
-    w = w.persist(StorageLevel.MEMORY_AND_DISK)
+    w, with_ranks = dealt_by_source(e, parts, hot_share)
     tele = (teleport.groupBy("id").agg(F.sum("t").alias("rank"))
             .repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK))
     w.count()
@@ -155,14 +171,7 @@ def propagate(edges: DataFrame, teleport: DataFrame, start: DataFrame, damping:
         return _read_ranks(spark, path, rank_schema)
 
     while k < limit:
-        if split:
-            salted = ranks.join(F.broadcast(hot.withColumnRenamed("src", "id")), "id", "left").select(
-                "id", "rank", F.explode(_salts(F.col("buckets"))).alias("salt")).repartition(parts, "id", "salt")
-            joined = w.join(salted, (w["src"] == salted["id"]) & (w["salt"] == salted["salt"]))
-        else:
-            dealt = ranks.repartition(parts, "id")
-            joined = w.join(dealt, w["src"] == dealt["id"])
-        contrib = joined.select(F.col("dst").alias("id"), (F.col("weight") * F.col("rank")).alias("rank"))
+        contrib = with_ranks(ranks).select(F.col("dst").alias("id"), (F.col("weight") * F.col("rank")).alias("rank"))
         nxt = contrib.unionByName(tele).groupBy("id").agg(F.sum("rank").alias("rank"))
         k += 1
         if rounds is not None:

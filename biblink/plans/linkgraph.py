@@ -9,12 +9,11 @@ all links are summed map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biblink.operators.graph import bfs_distances, connected_components, with_component_size
-from biblink.operators.pagerank import PERSIST_EVERY, propagate, scale_to_total
+from biblink.operators.pagerank import PERSIST_EVERY, dealt_by_source, edge_partitions, propagate, scale_to_total
 from biblink.operators.rank_updates import update_ranks
 from biblink.operators.set_similarity import most_similar_sets
 from biblink.operators.store import stored
@@ -513,26 +512,22 @@ def hits_scores(link_lines: DataFrame, rounds: int = 20) -> DataFrame:
     ``auth = A^T hub`` then ``hub = A auth``.  Scaling a vector by a positive
     number only rescales everything computed from it, so the rounds before
     the last compute ``hub = A A^T hub`` as one job (two joins, two grouped
-    sums), checkpoint it and divide it by its sum to keep values in range; the
+    sums), store it and divide it by its sum to keep values in range; the
     last round also keeps its authority vector.  Both outputs are then scaled
     to sum to 1 (a vector that sums to 0 stays 0).
     """
-    spark = link_lines.sparkSession
-    ensure_checkpoint_dir(spark)
-    pairs = link_occurrences(link_lines).distinct().checkpoint()
-    # Kept partitioned by source, so the forward step of a round moves only hub scores.  The backward
-    # step shuffles the pairs: popular targets are hot, and adaptive execution can split a shuffled one.
-    by_source = pairs.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    nodes = (pairs.select(F.col("src").alias("id")).unionByName(pairs.select(F.col("dst").alias("id")))
-             .distinct().checkpoint())
+    pairs = stored(link_occurrences(link_lines).distinct(), "distinct-links")
+    nodes = stored(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), "linked-pages")
+    # Kept once by source and once by target, so that a round moves only scores.
+    parts = edge_partitions(link_lines.sparkSession, pairs.count())
+    by_source, with_hubs = dealt_by_source(pairs, parts)
+    by_target, with_authorities = dealt_by_source(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")), parts)
 
     def forward(hub: DataFrame) -> DataFrame:
-        return (by_source.join(hub, by_source["src"] == hub["id"]).groupBy(by_source["dst"].alias("id"))
-                .agg(F.sum("v").alias("v")))
+        return with_hubs(hub).groupBy(F.col("dst").alias("id")).agg(F.sum("v").alias("v"))
 
     def backward(auth: DataFrame) -> DataFrame:
-        return (pairs.join(auth, pairs["dst"] == auth["id"]).groupBy(pairs["src"].alias("id"))
-                .agg(F.sum("v").alias("v")))
+        return with_authorities(auth).groupBy(F.col("dst").alias("id")).agg(F.sum("v").alias("v"))
 
     def scaled(vec: DataFrame) -> DataFrame:
         total = vec.agg(F.sum("v")).first()[0] or 0.0
@@ -542,11 +537,12 @@ def hits_scores(link_lines: DataFrame, rounds: int = 20) -> DataFrame:
     auth = None
     for r in range(1, rounds + 1):
         if r < rounds:
-            hub = scaled(backward(forward(hub)).checkpoint())
+            hub = scaled(stored(backward(forward(hub)), "hub-scores"))
         else:
-            auth = scaled(forward(hub).checkpoint())
-            hub = scaled(backward(auth).checkpoint())
+            auth = scaled(stored(forward(hub), "authority-scores"))
+            hub = scaled(stored(backward(auth), "hub-scores"))
     by_source.unpersist()
+    by_target.unpersist()
     if auth is None:
         auth = nodes.select("id", F.lit(0.0).alias("v"))
     return (nodes.join(hub.withColumnRenamed("v", "hub"), "id", "left")

@@ -9,6 +9,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from biblink.operators.pagerank import dealt_by_source
 from biblink.plans import collaboration as C
 from biblink.plans import linkgraph as L
 from biblink.sources import tables
@@ -214,3 +215,13 @@ def test_coauthor_pagerank(bib_tables):
     got = {row.author: row.rank for row in C.coauthor_pagerank(*bib_tables).collect()}
     assert got == pytest.approx(r, rel=1e-9, abs=1e-15)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+@pytest.mark.parametrize("hot_share", [2, 10000])
+def test_values_meet_all_links_of_their_source(spark, hot_share):
+    """Links stay where they are while values move to them, also those of a source split over partitions."""
+    links = [(1, t) for t in range(20)] + [(2, 3), (3, 1)]
+    kept, joined = dealt_by_source(spark.createDataFrame(links, "src bigint, dst bigint"), 4, hot_share)
+    met = joined(spark.createDataFrame([(1, 0.5), (3, 2.0), (9, 1.0)], "id bigint, v double"))
+    assert sorted((r.src, r.dst, r.v) for r in met.collect()) == sorted((s, t, {1: 0.5, 3: 2.0}[s]) for s, t in links if s != 2)
+    kept.unpersist()
